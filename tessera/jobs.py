@@ -20,6 +20,8 @@ from tessera.operators import search as S
 from tessera.plans import images as I
 from tessera.plans import stac
 from tessera.sources.tables import Tables
+from tessera.streaming import scene_feed
+from tessera.streaming.catalog import SceneCatalog, fresh_catalog_path, ingest
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -299,12 +301,26 @@ def export_manifest(spark, root) -> DataFrame:
 
 
 def scene_items_quarantine(spark, root) -> DataFrame:
+    """Validate the scene feed: good versions into a new catalog table, bad ones with reasons aside."""
     t = _t(spark, root)
-    return Fi.scene_quarantine(t.raw("scene_items"), t.collections())
+    catalog = SceneCatalog(spark, fresh_catalog_path(spark, "scene-catalog"))
+    quarantine = fresh_catalog_path(spark, "scene-quarantine")
+    return ingest(catalog, t.raw("scene_items"), t.collections(), quarantine)
 
 
 def scene_catalog_upsert(spark, root) -> DataFrame:
-    return Fi.latest_catalog(_t(spark, root).raw("scene_items"))
+    """Upsert the scene feed into a new catalog table and read the table back."""
+    catalog = SceneCatalog(spark, fresh_catalog_path(spark, "scene-catalog"))
+    catalog.upsert(_t(spark, root).raw("scene_items"))
+    return catalog.view()
+
+
+def scene_feed_stream_latest(spark, root) -> DataFrame:
+    """Stream the scene feed into a new catalog table and read the table back."""
+    catalog = SceneCatalog(spark, fresh_catalog_path(spark, "scene-catalog"))
+    checkpoint = fresh_catalog_path(spark, "scene-feed-checkpoint")
+    scene_feed.run_to_end(spark, root, catalog, checkpoint, file_glob="scene_items.parquet")
+    return catalog.view().drop("n_versions")
 
 
 def aoi_to_geojson(spark, root) -> DataFrame:
