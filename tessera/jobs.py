@@ -17,8 +17,10 @@ from tessera.operators import grid as Gd
 from tessera.operators import raster as R
 from tessera.operators import requests as Rq
 from tessera.operators import search as S
+from tessera.plans import exports as X
 from tessera.plans import images as I
 from tessera.plans import stac
+from tessera.session import scratch_folder
 from tessera.sources.tables import Tables
 from tessera.streaming import scene_feed
 from tessera.streaming.catalog import SceneCatalog, fresh_catalog_path, ingest
@@ -325,3 +327,17 @@ def scene_feed_stream_latest(spark, root) -> DataFrame:
 
 def aoi_to_geojson(spark, root) -> DataFrame:
     return Fi.aoi_geojson(_t(spark, root).raw("aoi_features"))
+
+
+def scene_export(spark, root, folder: str | None = None) -> DataFrame:
+    """Export every matched (request, scene) image as a clipped GeoTIFF; paths per pair.
+
+    ``folder`` defaults to a new folder under the session's shared checkpoint folder.
+    """
+    t = _t(spark, root)
+    grids = _grids(t)
+    cube = I.cube_create_images(t.requests(), t.raw("aoi_features"), t.scenes(), t.tiles(),
+                                t.collections(), catalog_bands(t))
+    bands = stac.request_bands(t.requests(), t.collections())
+    out = folder or scratch_folder(spark, "exports")
+    return X.scene_export(spark, cube, grids, bands, t.raw("aoi_features"), catalog_bands(t), out)

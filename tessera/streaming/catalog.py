@@ -21,14 +21,13 @@ older versions, changes nothing.
 from __future__ import annotations
 
 import re
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import parse
-from tessera.session import checkpoint_dir
+from tessera.session import scratch_folder
 
 #: Declared schema of a published scene version, as the feed delivers it.
 SCENE_ITEM_SCHEMA = (
@@ -146,7 +145,7 @@ class SceneCatalog:
 
 def fresh_catalog_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder for a catalog under the session's shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return scratch_folder(spark, name)
 
 
 def ingest(catalog: SceneCatalog, feed: DataFrame, collections: DataFrame, quarantine_path: str) -> DataFrame:
