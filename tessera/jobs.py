@@ -287,8 +287,30 @@ def asset_fetch_resume(spark, root) -> DataFrame:
 
 
 def asset_manifest(spark, root) -> DataFrame:
+    """Plan the files to fetch, write the plan as a table and read it back."""
     t = _t(spark, root)
-    return Fi.asset_manifest(t.requests(), _matches(t), t.scenes())
+    plan = Fi.asset_manifest(t.requests(), _matches(t), t.scenes())
+    path = scratch_folder(spark, "asset-manifest")
+    plan.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+#: Session setting holding the asset signing key; without it each run signs with a
+#: fresh random key, so its URLs are valid only for that run's consumers.
+SIGNING_KEY_CONF = "spark.tessera.signing.key"
+
+
+def asset_sign(spark, root, ttl_minutes: int = 60) -> DataFrame:
+    """Every asset URL of the latest scene versions, freshly signed with an expiry."""
+    import secrets
+
+    from tessera.sources import fetch
+
+    key = spark.conf.get(SIGNING_KEY_CONF, None) or secrets.token_hex(32)
+    assets = _t(spark, root).scenes().select("scene_id", F.explode("assets").alias("band", "a")).select(
+        "scene_id", "band", F.col("a.href").alias("href"))
+    expires = F.current_timestamp() + F.make_interval(mins=F.lit(ttl_minutes))
+    return fetch.sign(assets, key, expires)
 
 
 def aoi_fingerprint(spark, root) -> DataFrame:
