@@ -137,13 +137,21 @@ def _cells(box: str, cell_deg: float) -> F.Column:
 
 
 def box_join(left: DataFrame, right: DataFrame, keys=(), cell_deg: float = CELL_DEG,
-             left_box: str = "box", right_box: str = "bbox") -> DataFrame:
+             left_box: str = "box", right_box: str = "bbox", salt: int = 1) -> DataFrame:
     """All pairs whose lon/lat boxes meet (touching included), each pair once.
 
-    ``keys`` are further equi-join columns present on both sides.
+    ``keys`` are further equi-join columns present on both sides.  With ``salt``
+    above 1, rows of ``left`` (the smaller side) are repeated ``salt`` times and rows
+    of ``right`` spread over the copies by a hash, so a hot cell, where most scenes
+    and areas sit, is split across ``salt`` tasks instead of one.
     """
     lk = left.withColumn("_cell", F.explode(_cells(left_box, cell_deg)))
     rk = right.withColumn("_cell", F.explode(_cells(right_box, cell_deg)))
+    if salt > 1:
+        lk = lk.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+        spread = F.xxhash64(*[F.col(c) for c in right.columns])
+        rk = rk.withColumn("_salt", F.pmod(spread, F.lit(salt)).cast("int"))
+        keys = (*keys, "_salt")
     lb, rb = F.col(f"{left_box}"), F.col(f"{right_box}")
     cond = [lk["_cell"] == rk["_cell"]] + [lk[k] == rk[k] for k in keys]
     j = lk.join(rk, cond, "inner")
@@ -153,7 +161,12 @@ def box_join(left: DataFrame, right: DataFrame, keys=(), cell_deg: float = CELL_
     home = ((lk["_cell"]["cx"] == F.floor(F.greatest(lb["xmin"], rb["xmin"]) / c))
             & (lk["_cell"]["cy"] == F.floor(F.greatest(lb["ymin"], rb["ymin"]) / c)))
     j = j.filter(overlap & home)
-    return j.drop(lk["_cell"]).drop(rk["_cell"])
+    j = j.drop(lk["_cell"]).drop(rk["_cell"])
+    for k in keys:
+        j = j.drop(rk[k])
+        if k.startswith("_"):
+            j = j.drop(lk[k])
+    return j
 
 
 def join_bbox(features: DataFrame, scenes: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
@@ -169,9 +182,18 @@ def request_boxes(requests: DataFrame, features: DataFrame) -> DataFrame:
     return requests.join(a, "aoi_id", "inner")
 
 
+def _month(d) -> F.Column:
+    """Months since year 0 of a date or timestamp: the join's time key."""
+    return F.year(d) * 12 + F.month(d) - 1
+
+
+#: Default number of ways each spatial join cell is split across tasks.
+SALT = 8
+
+
 def search(requests: DataFrame, features: DataFrame, scenes: DataFrame,
            dates: str = "closed", cell_deg: float = CELL_DEG,
-           scene_cols=("datetime", "cloud_cover")) -> DataFrame:
+           scene_cols=("datetime", "cloud_cover"), salt: int = SALT) -> DataFrame:
     """Requests matched to scenes by collection, dates, cloud limit and box.
 
     ``dates="closed"``: with both dates set, ``start <= datetime < end + 1 day``,
@@ -184,9 +206,22 @@ def search(requests: DataFrame, features: DataFrame, scenes: DataFrame,
                                       "max_cloud_cover"), features)
     s = scene_index(scenes).filter(F.col("datetime").isNotNull())
     s = s.select("scene_id", "collection", "bbox", *[c for c in scene_cols])
-    j = box_join(r, s, keys=("collection",), cell_deg=cell_deg)
-    t = F.col("datetime")
     sd, ed = F.col("start_date"), F.col("end_date")
+    # Requests with a date range also join on the month, so a hot cell's scenes of
+    # other months never reach them; requests without one join on place only.
+    if dates == "closed":
+        first, last = F.when(ed.isNotNull(), sd), F.when(sd.isNotNull(), ed)
+        undated = r.filter(sd.isNull() | ed.isNull())
+    else:
+        first, last = sd, F.coalesce(ed, sd)
+        undated = r.filter(sd.isNull() & ed.isNull())
+    first, last = _month(first), _month(last)
+    dated = r.filter(first.isNotNull() & (first <= last)).withColumn(
+        "_month", F.explode(F.sequence(first, last)))
+    s_month = s.withColumn("_month", _month(F.col("datetime")))
+    j = box_join(dated, s_month, keys=("collection", "_month"), cell_deg=cell_deg, salt=salt)
+    j = j.unionByName(box_join(undated, s, keys=("collection",), cell_deg=cell_deg, salt=salt))
+    t = F.col("datetime")
     if dates == "closed":
         date_ok = F.when(sd.isNotNull() & ed.isNotNull(), closed_range(t, sd, ed)).otherwise(F.lit(True))
     elif dates == "half_open":
