@@ -244,3 +244,64 @@ def sql_lonlat_vertices(source: str) -> str:
                   CASE WHEN epsg = 4326 THEN x ELSE cm + degrees(lam) END AS lon,
                   CASE WHEN epsg = 4326 THEN y ELSE degrees(chi {lat}) END AS lat
            FROM p3)"""
+
+
+# ------------------------------------------------------------------ staged columns
+# The same projection as a chain of plain column stages.  Lambda-bound SQL (above)
+# suits per-vertex work inside array functions, but array lambdas are evaluated
+# row by row outside generated code; per-pixel work uses these stages instead,
+# which whole-stage codegen compiles together with the surrounding plan.
+
+def _false_northing(epsg: Column) -> Column:
+    return F.when(epsg >= 32701, F.lit(UTM_FALSE_NORTHING_SOUTH)).otherwise(F.lit(0.0))
+
+
+def _central_meridian(epsg: Column) -> Column:
+    return (epsg % 100) * 6.0 - 183.0
+
+
+def with_transform(df, x, y, src_epsg, dst_epsg, out: str = "_p"):
+    """``df`` plus ``{out}_x, {out}_y``: (x, y) moved from ``src_epsg`` to ``dst_epsg``.
+
+    Arguments are columns or column names; equal codes pass exactly; 4326 is
+    lon/lat.  Temporary columns are named ``{out}__*`` and dropped.
+    """
+    t = lambda n: f"{out}__{n}"
+    c = lambda n: F.col(t(n))
+    df = df.withColumns({t("x"): _col(x).cast("double"), t("y"): _col(y).cast("double"),
+                         t("s"): _col(src_epsg).cast("int"), t("d"): _col(dst_epsg).cast("int")})
+    # UTM to lon/lat (rows whose source is already lon/lat keep their values below).
+    df = df.withColumns({t("xi0"): (c("y") - _false_northing(c("s"))) / _K0A,
+                         t("eta0"): (c("x") - UTM_FALSE_EASTING) / _K0A})
+    xi1, eta1 = c("xi0"), c("eta0")
+    for j, b in enumerate(BETA, 1):
+        xi1 = xi1 - b * F.sin(2 * j * c("xi0")) * F.cosh(2 * j * c("eta0"))
+        eta1 = eta1 - b * F.cos(2 * j * c("xi0")) * F.sinh(2 * j * c("eta0"))
+    df = df.withColumns({t("xi1"): xi1, t("eta1"): eta1})
+    df = df.withColumn(t("chi"), F.asin(F.sin(c("xi1")) / F.cosh(c("eta1"))))
+    lat = c("chi")
+    for j, d in enumerate(DELTA, 1):
+        lat = lat + d * F.sin(2 * j * c("chi"))
+    from_ll = c("s") == LONLAT
+    df = df.withColumns({
+        t("lon"): F.when(from_ll, c("x")).otherwise(
+            _central_meridian(c("s")) + F.degrees(F.atan2(F.sinh(c("eta1")), F.cos(c("xi1"))))),
+        t("lat"): F.when(from_ll, c("y")).otherwise(F.degrees(lat)),
+    })
+    # Lon/lat to UTM.
+    df = df.withColumns({t("phi"): F.radians(c("lat")),
+                         t("lam"): F.radians(c("lon") - _central_meridian(c("d")))})
+    df = df.withColumn(t("sp"), F.sin(c("phi")))
+    df = df.withColumn(t("tau"), F.sinh(F.atanh(c("sp")) - _E * F.atanh(_E * c("sp"))))
+    df = df.withColumns({t("xi"): F.atan2(c("tau"), F.cos(c("lam"))),
+                         t("eta"): F.atanh(F.sin(c("lam")) / F.sqrt(1.0 + c("tau") * c("tau")))})
+    xs, ys = c("eta"), c("xi")
+    for j, a in enumerate(ALPHA, 1):
+        xs = xs + a * F.cos(2 * j * c("xi")) * F.sinh(2 * j * c("eta"))
+        ys = ys + a * F.sin(2 * j * c("xi")) * F.cosh(2 * j * c("eta"))
+    same, to_ll = c("s") == c("d"), c("d") == LONLAT
+    df = df.withColumns({
+        f"{out}_x": F.when(same, c("x")).when(to_ll, c("lon")).otherwise(UTM_FALSE_EASTING + _K0A * xs),
+        f"{out}_y": F.when(same, c("y")).when(to_ll, c("lat")).otherwise(_false_northing(c("d")) + _K0A * ys),
+    })
+    return df.drop(*[n for n in df.columns if n.startswith(f"{out}__")])

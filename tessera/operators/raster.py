@@ -81,17 +81,21 @@ def sample_to_grid(pairs: DataFrame, g_epsg: str = "g_epsg", g_res: str = "g_res
     p = p.withColumn("iy", F.explode(F.sequence("_iy0", "_iy1")))
     p = p.withColumn("ix", F.explode(F.sequence("_ix0", "_ix1")))
     xc, yc = (F.col("ix") + 0.5) * gr, (F.col("iy") + 0.5) * gr
-    moved = P.transform(f"(ix + 0.5D) * {g_res}", f"(iy + 0.5D) * {g_res}", g_epsg, "proj_epsg")
-    p = p.withColumn("_t", F.when(same, F.struct(xc.alias("x"), yc.alias("y"))).otherwise(moved))
-    col = F.floor((F.col("_t.x") - x0) / tr)
-    row = F.floor((y0 - F.col("_t.y")) / tr)
+    p = P.with_transform(p, xc, yc, ge, F.col("proj_epsg"), out="_t")
+    col = F.floor((F.col("_t_x") - x0) / tr)
+    row = F.floor((y0 - F.col("_t_y")) / tr)
     p = p.withColumns({"_col": col, "_row": row})
-    p = p.filter((F.col("_col") >= 0) & (F.col("_col") < F.col("width"))
-                 & (F.col("_row") >= 0) & (F.col("_row") < F.col("height")))
+    # Cells whose point falls outside the tile yield no row.  The test is an
+    # explode of a zero- or one-element array rather than a filter: a filter would
+    # be pushed below the projection stages and inline them several times over.
+    inside = ((F.col("_col") >= 0) & (F.col("_col") < F.col("width"))
+              & (F.col("_row") >= 0) & (F.col("_row") < F.col("height")))
     value = masked(F.get(F.col("samples"), (F.col("_row") * F.col("width") + F.col("_col")).cast("int")),
                    F.col("nodata"))
-    p = p.withColumn("value", value)
-    return p.drop("_ext", "_ix0", "_ix1", "_iy0", "_iy1", "_t", "_col", "_row", "samples")
+    hit = F.when(inside, F.array(value)).otherwise(F.array().cast("array<double>"))
+    keep = [c for c in p.columns if c not in ("_ext", "_ix0", "_ix1", "_iy0", "_iy1", "_t_x", "_t_y",
+                                              "_col", "_row", "samples")]
+    return p.select(*keep, F.explode(hit).alias("value"))
 
 
 def _tile_cols():
