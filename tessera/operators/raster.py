@@ -55,14 +55,24 @@ def _tile_extent_in(target_epsg: str) -> F.Column:
         f"'ymax', array_max(transform({p}, {v} -> {v}.y)))")))
 
 
+def _span(lo: str, hi: str) -> F.Column:
+    """``lo..hi`` as an array, or null (no rows once exploded) where ``lo > hi``.
+
+    Empty windows are dropped by the explode rather than by a filter: a filter
+    would be pushed below the projections and inline the tile extent several times.
+    """
+    return F.when(F.col(lo) <= F.col(hi), F.sequence(F.col(lo), F.col(hi)))
+
+
 def sample_to_grid(pairs: DataFrame, g_epsg: str = "g_epsg", g_res: str = "g_res",
-                   window=("wx_min", "wx_max", "wy_min", "wy_max")) -> DataFrame:
+                   window=("wx_min", "wx_max", "wy_min", "wy_max"), extent: str | None = None) -> DataFrame:
     """Nearest-neighbour samples of tiles onto target grids.
 
     ``pairs`` holds one row per (target grid, tile) with the grid's CRS, pixel size
     and index window, and the tile columns.  Returns the pair rows (without the
     samples) plus ``ix, iy, value`` for every window cell whose centre, taken to the
-    tile's CRS, lies in the tile.
+    tile's CRS, lies in the tile.  ``extent`` names a column already holding the
+    tile's box in the grid's CRS, if the caller has one.
     """
     ge, gr = F.col(g_epsg), F.col(g_res)
     wx0, wx1, wy0, wy1 = (F.col(c) for c in window)
@@ -70,16 +80,16 @@ def sample_to_grid(pairs: DataFrame, g_epsg: str = "g_epsg", g_res: str = "g_res
     x0, y0, tr = F.col("x0"), F.col("y0"), F.col("res")
     native = F.struct(x0.alias("xmin"), (y0 - F.col("height") * tr).alias("ymin"),
                       (x0 + F.col("width") * tr).alias("xmax"), y0.alias("ymax"))
-    ext = F.when(same, native).otherwise(_tile_extent_in(g_epsg))
+    ext = F.when(same, native).otherwise(F.col(extent) if extent else _tile_extent_in(g_epsg))
     p = pairs.withColumn("_ext", ext)
     p = p.withColumns({
         "_ix0": F.greatest(wx0, F.ceil(F.col("_ext.xmin") / gr - 0.5) - 1),
         "_ix1": F.least(wx1, F.floor(F.col("_ext.xmax") / gr - 0.5) + 1),
         "_iy0": F.greatest(wy0, F.ceil(F.col("_ext.ymin") / gr - 0.5) - 1),
         "_iy1": F.least(wy1, F.floor(F.col("_ext.ymax") / gr - 0.5) + 1),
-    }).filter((F.col("_ix0") <= F.col("_ix1")) & (F.col("_iy0") <= F.col("_iy1")))
-    p = p.withColumn("iy", F.explode(F.sequence("_iy0", "_iy1")))
-    p = p.withColumn("ix", F.explode(F.sequence("_ix0", "_ix1")))
+    })
+    p = p.withColumn("iy", F.explode(_span("_iy0", "_iy1")))
+    p = p.withColumn("ix", F.explode(_span("_ix0", "_ix1")))
     xc, yc = (F.col("ix") + 0.5) * gr, (F.col("iy") + 0.5) * gr
     p = P.with_transform(p, xc, yc, ge, F.col("proj_epsg"), out="_t")
     col = F.floor((F.col("_t_x") - x0) / tr)
@@ -122,8 +132,8 @@ def reproject(tiles: DataFrame, degrees: float = 0.0001) -> DataFrame:
     t = t.withColumns({
         "wx_min": F.floor(F.col("_ll.xmin") / degrees) - 1, "wx_max": F.ceil(F.col("_ll.xmax") / degrees) + 1,
         "wy_min": F.floor(F.col("_ll.ymin") / degrees) - 1, "wy_max": F.ceil(F.col("_ll.ymax") / degrees) + 1,
-    }).drop("_ll")
-    s = sample_to_grid(t)
+    })
+    s = sample_to_grid(t, extent="_ll")
     return s.select("scene_id", "band", "ix", "iy", "value")
 
 
