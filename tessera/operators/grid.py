@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tessera.functions import geometry as G
 from tessera.operators import areas as A
 from tessera.session import materialize
+from tessera.sources.tables import spread
 
 
 def request_areas(requests: DataFrame, features: DataFrame) -> DataFrame:
@@ -45,6 +46,8 @@ def request_grids(requests: DataFrame, features: DataFrame, materialized: bool =
 
     The table is small (one row per request) and read by several branches of a
     cube plan, so by default it is materialized once to the checkpoint folder.
+    Each row fans out into its request's cells downstream, so a written table with
+    fewer partitions than the cores is spread on ``request_id`` and written again.
     """
     ra = request_areas(requests.filter(F.col("resolution_m").isNotNull()), features)
     ra = A.with_resolution(ra, "resolution_m")
@@ -76,7 +79,11 @@ def request_grids(requests: DataFrame, features: DataFrame, materialized: bool =
         "wy_min": F.when(clip, F.col("ky_min")).otherwise(F.col("iy_min")),
         "wy_max": F.when(clip, F.col("ky_max")).otherwise(F.col("iy_max")),
     }).drop("feats")
-    return materialize(ra) if materialized else ra
+    if not materialized:
+        return ra
+    written = materialize(ra)
+    spread_out = spread(written, ("request_id",))
+    return written if spread_out is written else materialize(spread_out)
 
 
 def grid_build(grids: DataFrame) -> DataFrame:
