@@ -262,5 +262,25 @@ def in_spans(spans: Column, ix: Column) -> Column:
     return F.exists(spans, lambda s: (ix >= s["lo"]) & (ix < s["hi"]))
 
 
+def row_runs(spans: Column, lo: Column, hi: Column) -> Column:
+    """Cells ``lo..hi`` of one grid row as runs that are all inside or all outside.
+
+    ``spans`` are a row's sorted, merged inside spans ``[lo, hi)``.  The result,
+    ``array<struct<a, b, inside>>`` with closed runs ``a..b``, covers every cell of
+    ``lo..hi`` exactly once, so cells can be exploded per run with a constant flag
+    instead of testing every cell against the spans.
+    """
+    spans = F.coalesce(spans, F.array().cast(SPAN_TYPE))
+
+    def run(a, b, inside):
+        return F.struct(F.greatest(a, lo).alias("a"), F.least(b, hi).alias("b"), F.lit(inside).alias("inside"))
+
+    inner = F.transform(spans, lambda s: run(s["lo"], s["hi"] - 1, True))
+    starts = F.concat(F.array(lo), F.transform(spans, lambda s: s["hi"]))
+    ends = F.concat(F.transform(spans, lambda s: s["lo"] - 1), F.array(hi))
+    gaps = F.zip_with(starts, ends, lambda a, b: run(a, b, False))
+    return F.filter(F.concat(inner, gaps), lambda r: r["a"] <= r["b"])
+
+
 def point_in_area(edges: str, x: str, y: str) -> Column:
     return F.expr(sql_point_in_area(edges, x, y))

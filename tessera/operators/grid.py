@@ -100,11 +100,23 @@ def window_rows(grids: DataFrame, keep=("request_id",)) -> DataFrame:
                     F.col("r.spans").alias("spans")))
 
 
+def window_runs(grids: DataFrame, keep=("request_id",)) -> DataFrame:
+    """One row per run of kept cells of a grid row that are all inside or all outside.
+
+    Columns: the ``keep`` columns, ``res``, ``iy`` and the run's ``a, b`` (closed
+    column range) and ``inside``.  Exploding ``a..b`` gives the cells with their
+    flag, without testing each cell against the row's spans.
+    """
+    r = window_rows(grids, keep)
+    runs = G.row_runs(F.col("spans"), F.col("wx_min").cast("long"), F.col("wx_max").cast("long"))
+    return (r.select(*keep, "res", "iy", F.explode(runs).alias("_run"))
+            .select(*keep, "res", "iy", "_run.a", "_run.b", "_run.inside"))
+
+
 def window_cells(grids: DataFrame, keep=("request_id",)) -> DataFrame:
     """One row per kept cell: ``ix, iy, inside`` (and the ``keep`` columns, ``res``)."""
-    r = window_rows(grids, keep)
-    c = r.withColumn("ix", F.explode(F.sequence("wx_min", "wx_max")))
-    return c.withColumn("inside", G.in_spans(F.col("spans"), F.col("ix"))).drop("spans", "wx_min", "wx_max")
+    c = window_runs(grids, keep)
+    return c.select(*keep, "res", "iy", F.explode(F.sequence("a", "b")).alias("ix"), "inside")
 
 
 def mask_polygon(grids: DataFrame) -> DataFrame:

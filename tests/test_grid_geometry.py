@@ -146,3 +146,33 @@ def test_resolution_is_exact_in_own_zone_and_converted_elsewhere(spark, sf001):
     deg = m[m.epsg == 4326]
     # a metre of latitude is about 1/111 km of a degree
     assert ((deg.res / deg.resolution_m) * 111000).between(0.98, 1.02).all()
+
+
+def test_row_runs_cover_each_cell_once_with_the_span_flag(spark):
+    """Runs against a per-cell test: no gaps, no repeats, the same inside flag."""
+    from pyspark.sql import functions as F
+
+    from tessera.functions import geometry as G
+
+    cases = [
+        ([], 0, 5),                              # no spans: one outside run
+        ([(2, 4)], 0, 5),                        # one span in the middle
+        ([(0, 6)], 0, 5),                        # span covering the whole window
+        ([(-3, 1), (4, 9)], 0, 5),               # spans reaching past both ends
+        ([(1, 2), (3, 4), (5, 6)], 0, 5),        # alternating single cells
+        ([(2, 3)], 2, 2),                        # one-cell window, inside
+        ([(7, 9)], 0, 5),                        # span entirely right of the window
+        ([(-4, -1), (1, 3)], -2, 4),             # negative indices
+    ]
+    rows = [Row(case=i, spans=[Row(lo=lo, hi=hi) for lo, hi in s], lo=lo, hi=hi)
+            for i, (s, lo, hi) in enumerate(cases)]
+    df = spark.createDataFrame(rows, "case int, spans array<struct<lo:bigint,hi:bigint>>, lo bigint, hi bigint")
+    runs = df.select("case", "spans", F.explode(G.row_runs(F.col("spans"), F.col("lo"), F.col("hi"))).alias("r"))
+    cells = runs.select("case", "spans", F.explode(F.sequence("r.a", "r.b")).alias("ix"), F.col("r.inside").alias("inside"))
+    checked = cells.select("case", "ix", "inside", G.in_spans(F.col("spans"), F.col("ix")).alias("brute"))
+    got = {}
+    for r in checked.collect():
+        assert r["inside"] == r["brute"], (r["case"], r["ix"])
+        got.setdefault(r["case"], []).append(r["ix"])
+    for i, (_, lo, hi) in enumerate(cases):
+        assert sorted(got[i]) == list(range(lo, hi + 1)), i
