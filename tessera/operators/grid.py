@@ -47,7 +47,7 @@ def request_grids(requests: DataFrame, features: DataFrame, materialized: bool =
     The table is small (one row per request) and read by several branches of a
     cube plan, so by default it is materialized once to the checkpoint folder.
     Each row fans out into its request's cells downstream, so a written table with
-    fewer partitions than the cores is spread on ``request_id`` and written again.
+    fewer partitions than the cores is read back hash partitioned on ``request_id``.
     """
     ra = request_areas(requests.filter(F.col("resolution_m").isNotNull()), features)
     ra = A.with_resolution(ra, "resolution_m")
@@ -79,11 +79,7 @@ def request_grids(requests: DataFrame, features: DataFrame, materialized: bool =
         "wy_min": F.when(clip, F.col("ky_min")).otherwise(F.col("iy_min")),
         "wy_max": F.when(clip, F.col("ky_max")).otherwise(F.col("iy_max")),
     }).drop("feats")
-    if not materialized:
-        return ra
-    written = materialize(ra)
-    spread_out = spread(written, ("request_id",))
-    return written if spread_out is written else materialize(spread_out)
+    return spread(materialize(ra), ("request_id",)) if materialized else ra
 
 
 def grid_build(grids: DataFrame) -> DataFrame:
