@@ -18,8 +18,7 @@ from tessera.session import scratch_folder
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that break none of the quality rules; a null text goes, it has no words."""
-    judged = quality.judge(docs.select(F.struct("*").alias("_row"), "text"))
-    return judged.where("kept").select("_row.*")
+    return quality.keep_passing(docs)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
