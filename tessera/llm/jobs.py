@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import boilerplate, bpe, fm_index, licenses, near_copies, positions, quality, shards, suffix_buckets
+from tessera.llm import boilerplate, bpe, fm_index, licenses, likelihood, near_copies, positions, quality, shards, suffix_buckets
 from tessera.session import scratch_folder
 
 
@@ -84,3 +84,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each text under word counts and under a recurrent model."""
+    return likelihood.log_likelihoods(documents(spark, folder))
