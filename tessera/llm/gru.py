@@ -14,9 +14,11 @@ from collections.abc import Iterator
 import numpy as np
 
 MEMBERS = 32
-HIDDEN = 16
+HIDDEN = 12
 LANES = 512
 WINDOW = 16
+#: Tokens of a section of a long text, for training.
+SECTION = 1 << 10
 #: Tokens predicted at once, and learned from between two changes of the weights.
 TOKENS = 1 << 13
 
@@ -61,8 +63,15 @@ def new_model(counts: np.ndarray, full: int, seed: int = 0) -> dict[str, np.ndar
 class Lanes:
     """Texts side by side: what goes in, what should come out, where texts start."""
 
-    def __init__(self, tokens: np.ndarray, ends: np.ndarray, stop: int):
-        """stop is the token that follows each text, and goes in before its first."""
+    def __init__(self, tokens: np.ndarray, ends: np.ndarray, stop: int, longest: int | None = None):
+        """stop is the token that follows each text, and goes in before its first.
+
+        With longest, texts are cut into sections of that many tokens, so that no lane
+        runs on alone; that suits training, where gradients are cut much earlier.
+        """
+        whole = ends[1:]
+        if longest:
+            ends = np.union1d(np.concatenate([np.arange(a, b, longest) for a, b in zip(ends[:-1], whole, strict=True) if b - a > longest] or [whole]), ends)
         sizes = np.diff(ends) + 1
         count = max(1, min(LANES, len(sizes)))
         free, lane, at = [(0, i) for i in range(count)], np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
@@ -83,6 +92,8 @@ class Lanes:
         step = np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + at[of]
         all_ = np.insert(tokens, ends[1:], stop)
         self.target[step, lane[of]], self.text[step, lane[of]] = all_, of
+        cut = np.flatnonzero(~np.isin(ends[1:], whole))
+        self.target[at[cut] + sizes[cut] - 1, lane[cut]] = -1
         first = np.zeros(len(of), bool)
         first[np.cumsum(sizes) - sizes] = True
         self.source[step, lane[of]] = np.where(first, stop, np.roll(all_, 1))

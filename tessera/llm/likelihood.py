@@ -27,12 +27,12 @@ from tessera.session import scratch_folder
 
 #: Frequent words whose counts every task gets, and those the model knows by themselves.
 KNOWN = 1 << 17
-NETWORK = 31 * gru.MEMBERS
+NETWORK = 15 * gru.MEMBERS
 SHAPES = 8
 STOP = np.int64(0x5D0C)  # stands for the hash of the token that ends a text
 SLOT = np.uint64(44)
 ROUNDS = 2
-PIECE = 16 << 20
+PIECE = 8 << 20
 
 
 def pieces(batches) -> Iterator[pa.RecordBatch]:
@@ -57,8 +57,8 @@ def shaped_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if not len(starts):
         return hashes, np.zeros(0, np.int64), words
     first, last = data[starts], data[ends - 1]
-    accents = np.concatenate([[0], np.cumsum(data >= 128)])
-    shape = ((first >= 65) & (first <= 90)) + 2 * (last < 48) + 4 * (accents[ends] > accents[starts])
+    accent = np.maximum.reduceat(data, starts) >= 128  # what stands between words is ASCII
+    shape = ((first >= 65) & (first <= 90)) + 2 * (last < 48) + 4 * accent
     return hashes, shape, words
 
 
@@ -107,7 +107,7 @@ def _train(batches, shared):
     trainer = gru.Trainer(model)
     for batch in pieces(batches):
         hashes, shape, words = shaped_words(batch["text"])
-        trainer.learn(gru.Lanes(vocabulary.tokens(vocabulary.find(hashes), shape), words, vocabulary.stop))
+        trainer.learn(gru.Lanes(vocabulary.tokens(vocabulary.find(hashes), shape), words, vocabulary.stop, gru.SECTION))
     if trainer.tokens:
         flat = np.concatenate([trainer.model[k].ravel() for k in sorted(model)]).astype(np.float64)
         yield pa.RecordBatch.from_arrays([pa.array([flat]), pa.array([trainer.tokens])], ["weights", "tokens"])
