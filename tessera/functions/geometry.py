@@ -127,14 +127,21 @@ def sql_point_in_area(edges: str, x: str, y: str) -> str:
 # ---------------------------------------------------------------- area and centroid
 
 def _sql_ring_moments(ring: str) -> str:
-    """SQL: signed shoelace area and first moments of one ring (implicitly closed)."""
+    """SQL: signed shoelace area and first moments of one ring (implicitly closed).
+
+    Vertices are taken relative to the first one, so that large map coordinates don't
+    cost the small area its digits.
+    """
     i, acc, t = fresh("i"), fresh("acc"), fresh("t")
     k = f"size({ring})"
     a, b = f"{ring}[{i}]", f"{ring}[({i} + 1) % {k}]"
+    ox, oy = f"coalesce(get({ring}, 0).x, 0D)", f"coalesce(get({ring}, 0).y, 0D)"
+    ax, ay, bx, by = f"({a}.x - {ox})", f"({a}.y - {oy})", f"({b}.x - {ox})", f"({b}.y - {oy})"
     terms = (f"transform(filter(sequence(0, {k} - 1), {i} -> {i} >= 0 AND {i} < {k}), {i} -> named_struct("
-             f"'c', {a}.x * {b}.y - {b}.x * {a}.y, 'sx', {a}.x + {b}.x, 'sy', {a}.y + {b}.y))")
+             f"'c', {ax} * {by} - {bx} * {ay}, 'sx', {ax} + {bx}, 'sy', {ay} + {by}))")
     return (f"aggregate({terms}, {_ZERO_M}, ({acc}, {t}) -> named_struct('a', {acc}.a + {t}.c / 2, "
-            f"'mx', {acc}.mx + {t}.c * {t}.sx / 6, 'my', {acc}.my + {t}.c * {t}.sy / 6))")
+            f"'mx', {acc}.mx + {t}.c * {t}.sx / 6, 'my', {acc}.my + {t}.c * {t}.sy / 6), "
+            f"{acc} -> named_struct('a', {acc}.a, 'mx', {acc}.mx + {acc}.a * {ox}, 'my', {acc}.my + {acc}.a * {oy}))")
 
 
 def sql_shoelace_moments(geom: str) -> str:

@@ -186,7 +186,7 @@ def cube_tag_metadata(spark, root) -> DataFrame:
 # ------------------------------------------------------------------ rasters
 
 def tile_pixels(spark, root) -> DataFrame:
-    return R.tile_pixels(_t(spark, root).tiles_spread())
+    return R.tile_pixels(_t(spark, root).tiles())
 
 
 def raster_crop_bbox(spark, root) -> DataFrame:
@@ -195,11 +195,11 @@ def raster_crop_bbox(spark, root) -> DataFrame:
 
 
 def raster_resample(spark, root) -> DataFrame:
-    return R.resample(_t(spark, root).tiles_spread(), 20.0)
+    return R.resample(_t(spark, root).tiles(), 20.0)
 
 
 def raster_reproject(spark, root) -> DataFrame:
-    return R.reproject(_t(spark, root).tiles_spread(), 0.0001)
+    return R.reproject(_t(spark, root).tiles(), 0.0001)
 
 
 def bands_rename(spark, root) -> DataFrame:
@@ -221,12 +221,12 @@ def cube_mosaic_request(spark, root) -> DataFrame:
 
 def cube_mosaic(spark, root) -> DataFrame:
     t = _t(spark, root)
-    return C.mosaic_tiles(t.tiles_spread(), t.scenes())
+    return C.mosaic_tiles(t.tiles(), t.scenes())
 
 
 def cube_pivot_bands(spark, root) -> DataFrame:
     t = _t(spark, root)
-    return C.pivot_bands(t.tiles_spread(), t.scenes())
+    return C.pivot_bands(t.tiles(), t.scenes())
 
 
 _STEP = ["collection", "datetime", "proj_epsg"]
@@ -343,7 +343,8 @@ def scene_feed_stream_latest(spark, root) -> DataFrame:
     """Stream the scene feed into a new catalog table and read the table back."""
     catalog = SceneCatalog(spark, fresh_catalog_path(spark, "scene-catalog"))
     checkpoint = fresh_catalog_path(spark, "scene-feed-checkpoint")
-    scene_feed.run_to_end(spark, root, catalog, checkpoint, file_glob="scene_items.parquet")
+    # The pattern matches the table's own path, be it one file or a folder of files.
+    scene_feed.run_to_end(spark, f"{root}/scene_items.parque[t]", catalog, checkpoint)
     return catalog.view().drop("n_versions")
 
 

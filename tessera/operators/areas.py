@@ -21,8 +21,10 @@ def areas(features: DataFrame) -> DataFrame:
     """One row per area: ``aoi_id, epsg, n_features, feats``.
 
     ``feats`` is ``array<struct<feature_id, epsg, geom>>`` in feature order; exact
-    repeated feature rows count once.  All features of an area share its CRS.
+    repeated feature rows count once.  All features of an area share its CRS.  Areas in
+    a CRS that can't be projected are left out; ``unsupported_areas`` lists them.
     """
+    features = features.where(P.is_supported("epsg"))
     feats = F.array_sort(F.collect_set(F.struct("feature_id", "epsg", "geom")))
     return (features.groupBy("aoi_id").agg(feats.alias("feats"))
             .select("aoi_id", F.col("feats")[0]["epsg"].alias("epsg"),
@@ -73,6 +75,11 @@ def bounds_lonlat(features: DataFrame) -> DataFrame:
     return a.select("aoi_id", "box.*")
 
 
+def unsupported_areas(features: DataFrame) -> DataFrame:
+    """Areas stored in a CRS other than lon/lat and the UTM zones, which no job can place."""
+    return features.where(~F.coalesce(P.is_supported("epsg"), F.lit(False))).select("aoi_id", "epsg").distinct()
+
+
 def with_zone(a: DataFrame) -> DataFrame:
     """Adds ``zone``: the lowest-coded UTM zone meeting the area's lon/lat box."""
     if "box" not in a.columns:
@@ -133,15 +140,18 @@ def with_resolution(a: DataFrame, meters: str) -> DataFrame:
     When the area is stored in its own UTM zone the size is ``meters`` exactly.
     Otherwise the centroid in the zone and the point ``meters`` north of it are
     taken to the area's CRS, and ``res`` is their planar distance, used for both
-    axes.
+    axes.  An area without extent has no centroid; the centre of its box stands in.
     """
     a = with_moments(a)
-    cx, cy = "(m.mx / m.a)", "(m.my / m.a)"
+    box_centre = P.sql_transform("((box.xmin + box.xmax) / 2)", "((box.ymin + box.ymax) / 2)", str(P.LONLAT), "zone")
+    a = a.withColumn("_centre", F.expr(
+        f"CASE WHEN m.a = 0 THEN {box_centre} ELSE named_struct('x', m.mx / m.a, 'y', m.my / m.a) END"))
+    cx, cy = "_centre.x", "_centre.y"
     p0 = P.sql_transform(cx, cy, "zone", "epsg")
     p1 = P.sql_transform(cx, f"({cy} + {meters})", "zone", "epsg")
     dist = sql_let(p0, lambda u: sql_let(p1, lambda v: f"hypot({v}.x - {u}.x, {v}.y - {u}.y)"))
     return a.withColumn("res", F.expr(f"CASE WHEN epsg = zone THEN CAST({meters} AS DOUBLE) ELSE {dist} END")) \
-        .drop("m")
+        .drop("m", "_centre")
 
 
 def from_vertices(vertices: DataFrame) -> DataFrame:

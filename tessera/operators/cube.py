@@ -105,7 +105,7 @@ def robust_stretch(wide: DataFrame, step_keys, bands=RGB, approx: bool = False,
 
     def stretch(c):
         v = F.col(c).cast("double")
-        return F.when(span > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), (v - F.col("p2")) / span)))
+        return F.when((span > 0) & v.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(0.0), (v - F.col("p2")) / span)))
 
     rest = [c for c in wide.columns if c not in bands]
     return j.select(*rest, *[stretch(b).alias(n) for b, n in zip(bands, names)])

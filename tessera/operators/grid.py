@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tessera.functions import geometry as G
 from tessera.operators import areas as A
 from tessera.session import materialize
-from tessera.sources.tables import spread
 
 
 def request_areas(requests: DataFrame, features: DataFrame) -> DataFrame:
@@ -79,7 +78,7 @@ def request_grids(requests: DataFrame, features: DataFrame, materialized: bool =
         "wy_min": F.when(clip, F.col("ky_min")).otherwise(F.col("iy_min")),
         "wy_max": F.when(clip, F.col("ky_max")).otherwise(F.col("iy_max")),
     }).drop("feats")
-    return spread(materialize(ra), ("request_id",)) if materialized else ra
+    return materialize(ra).repartition("request_id") if materialized else ra
 
 
 def grid_build(grids: DataFrame) -> DataFrame:

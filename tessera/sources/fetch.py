@@ -40,7 +40,7 @@ def fetch_one(href: str, target: str, timeout: float = 60.0) -> tuple[str, int |
     if os.path.exists(target) and os.path.getsize(target) > 0:
         return "skipped", os.path.getsize(target), None
     os.makedirs(os.path.dirname(target) or ".", exist_ok=True)
-    tmp = f"{target}.part-{uuid.uuid4().hex}"
+    tmp = f"{target}.{uuid.uuid4().hex}.part"
     try:
         with urllib.request.urlopen(href, timeout=timeout) as resp:
             code = getattr(resp, "status", None)

@@ -26,19 +26,15 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, keys) -> DataFrame:
-    """``df`` hash partitioned on ``keys`` when it has fewer partitions than the cores."""
-    parts = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parts:
-        return df
-    return df.repartition(parts, *keys)
-
-
 def latest_scenes(items: DataFrame) -> DataFrame:
-    """One row per scene_id: the version with the greatest ``updated_at``."""
+    """One row per scene_id: the version with the greatest ``updated_at``.
+
+    Each column is an aggregate of its own, so those a job doesn't use are neither read
+    nor shuffled.  Rows with equal scene_id and updated_at are copies, so all columns
+    come from one version.
+    """
     cols = [c for c in items.columns if c != "scene_id"]
-    latest = F.max_by(F.struct(*cols), F.col("updated_at"))
-    return items.groupBy("scene_id").agg(latest.alias("v")).select("scene_id", "v.*")
+    return items.groupBy("scene_id").agg(*[F.max_by(c, "updated_at").alias(c) for c in cols])
 
 
 def distinct_features(features: DataFrame) -> DataFrame:
@@ -67,17 +63,6 @@ class Tables:
     def tiles(self) -> DataFrame:
         return self.raw(SCENE_TILES)
 
-    def tiles_spread(self) -> DataFrame:
-        """The tiles, for jobs that fan every tile out into its cells without a shuffle.
-
-        Such jobs run one task per input split, and a tile file written as a single
-        row group is one split however many cells it expands to.  When the scan has
-        fewer splits than the session's default parallelism, the tiles are hash
-        partitioned on (scene_id, band) into that many parts; a scan that is already
-        split at least that finely (the usual case for a large table) is left as is.
-        """
-        return spread(self.raw(SCENE_TILES), ("scene_id", "band"))
-
     def features(self) -> DataFrame:
         return distinct_features(self.raw(AOI_FEATURES))
 

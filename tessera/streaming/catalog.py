@@ -3,7 +3,7 @@
 The catalog lives under one folder as numbered snapshots, each split into hash
 buckets of scene_id::
 
-    {path}/version=N/bucket=B/part-*.parquet
+    {path}/version=N/buckets=COUNT/bucket=B/part-*.parquet
 
 An upsert merges a feed of scene versions into only the buckets the feed touches
 and writes them as the next snapshot; every other bucket is read from the newest
@@ -43,7 +43,7 @@ ITEM_COLUMNS = ["scene_id", "collection", "datetime", "grid_code", "bbox", "foot
 
 DEFAULT_BUCKETS = 64
 
-_SNAPSHOT = re.compile(r"/version=(\d+)/bucket=(\d+)/")
+_SNAPSHOT = re.compile(r"/version=(\d+)/buckets=(\d+)/bucket=(\d+)/")
 
 
 def bucket_of(scene_id, n_buckets: int):
@@ -79,7 +79,8 @@ class SceneCatalog:
     """A scene catalog table in a folder on shared storage.
 
     ``path`` must be reachable by every executor (the cluster's shared file system
-    or object store).  ``n_buckets`` is fixed when the table is first written.
+    or object store).  ``n_buckets`` is fixed when the table is first written; the table's
+    folders name it, and a table opened again goes by them.
     """
 
     def __init__(self, spark: SparkSession, path: str, n_buckets: int = DEFAULT_BUCKETS):
@@ -101,7 +102,7 @@ class SceneCatalog:
         for f in files:
             m = _SNAPSHOT.search(f)
             if m:
-                v, b = int(m.group(1)), int(m.group(2))
+                v, self.n_buckets, b = map(int, m.groups())
                 latest[b] = max(v, latest.get(b, -1))
         return latest
 
@@ -114,7 +115,7 @@ class SceneCatalog:
         keep = F.lit(False)
         for b, v in latest.items():
             keep = keep | ((F.col("bucket") == b) & (F.col("version") == v))
-        return df.filter(keep).drop("bucket", "version")
+        return df.filter(keep).drop("bucket", "buckets", "version")
 
     def upsert(self, feed: DataFrame) -> int:
         """Merge ``feed`` (scene versions) into the catalog; returns the snapshot written.
@@ -132,7 +133,7 @@ class SceneCatalog:
         merged = merge(current.drop("bucket") if current is not None else None, feed.drop("bucket"))
         merged = merged.withColumn("bucket", bucket_of(F.col("scene_id"), self.n_buckets))
         (merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-         .parquet(f"{self.path}/version={version}"))
+         .parquet(f"{self.path}/version={version}/buckets={self.n_buckets}"))
         return version
 
     def view(self) -> DataFrame:
