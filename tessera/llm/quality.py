@@ -89,7 +89,7 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_symbols": (F.char_length(whole) - F.char_length(_without(whole, SYMBOLS))).cast("long"),
         "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
         "n_repeat_words": _bound(words, _repeated_words).cast("long"),
-        "_stop": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
+        "_stop": F.size(F.filter(words, lambda w: w.isin([*STOP_WORDS, *map(str.capitalize, STOP_WORDS)]))),
         "_upper": F.char_length(F.regexp_replace(whole, "[^\\p{Lu}]+", "")),
         "_bullets": F.size(F.filter(lines, lambda x: F.substring(F.ltrim(x), 1, 1).isin("-", "*", "•"))),
         "_dots": F.size(F.filter(lines, lambda x: F.rtrim(x).endswith("...") | F.rtrim(x).endswith("…"))),
@@ -130,6 +130,6 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text")
 def keep_passing(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """The rows of docs whose text breaks no rule, with their own columns only."""
     judged = judge(docs.select(F.struct("*").alias("_row"), F.col(text)), rules, text)
-    # Spark moves no condition with a random part, so it doesn't work out the measures again.
-    passed = judged.select("_row", (F.col("kept") & (F.rand() >= 0)).alias("_passed"))
+    # Spark moves no condition below the explode, so it doesn't work out the measures again for it.
+    passed = judged.select("_row", F.explode(F.array("kept")).alias("_passed"))
     return passed.where("_passed").select("_row.*")
