@@ -126,6 +126,12 @@ class Region:
             # One of the smallest component: the largest is never worked through.
             center = members[np.argmax(self.root[members] == roots[np.argmin(counts)])]
             others = members[self.root[members] != self.root[center]]
+            # Sets can't share more than the smaller has, nor unite to fewer than the larger.
+            size, sizes = self.sizes[center], self.sizes[others]
+            others = others[100 * np.minimum(size, sizes) >= self.percent * np.maximum(size, sizes)]
+            if not len(others):
+                members = members[members != center]
+                continue
             _, linked = self.distances(int(center), others)
             self.unite(int(center), others[linked])
             members = members[members != center]
