@@ -2,7 +2,8 @@
 
 A text is the set of its word shingles. All sets that share one of their rarest shingles
 belong to the region of one pivot, the least of them; two sets within the threshold
-always share such a shingle, so no link is lost between regions. A region is split
+always share such a shingle, so no link is lost between regions. Sets whose sizes differ
+too much for a link don't meet, nor do sets that share only late shingles. A region is split
 again around pivots of its own: each set goes to the nearest pivot, and also to every
 other that is farther by no more than twice the threshold distance, since the triangle
 inequality rules out links beyond that. Small or undivided regions are compared exactly.
@@ -14,6 +15,7 @@ decides how much is compared, never what is found.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -151,6 +153,24 @@ def link_region(width: int, percent: int):
     return link
 
 
+def region_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """node and key, with a key in common for any two sets that link; first tells early shingles.
+
+    Take the first shingle that two linked sets share. What the smaller set has before it
+    is missing in the larger, so there can't be much of it: the shingle is an early one
+    there. Sizes fall into classes so wide that linked sets lie in one class or in two
+    neighbours. A set has a key for each rare shingle in its own class, and for each early
+    one in the next class too, where larger partners are.
+    """
+    size, at = F.col("n_shingles"), F.col("at")
+    # A little wider than needed, so that rounding can't part sizes at the very limit.
+    level = F.floor(F.log(size) / math.log(100 / percent * (1 + 1e-6)))
+    held = sets.select("node", "n_shingles", F.posexplode("rare").alias("at", "shingle"))
+    held = held.withColumn("first", 100 * (size - at) >= percent * (size + at))
+    levels = F.when(F.col("first"), F.array(level, level + 1)).otherwise(F.array(level))
+    return held.withColumn("level", F.explode(levels)).select("node", "first", F.xxhash64("shingle", "level").alias("key"))
+
+
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_shingles and component_id, the least id reachable by links, for each row.
 
@@ -164,10 +184,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
     source.mapInArrow(lambda b: _described(b, width, percent), "doc_id long, copy string, n_shingles long, node long, rare array<long>").write.parquet(path)
     described = docs.sparkSession.read.parquet(path)
 
-    sets = described.where("node is not null").groupBy("node").agg(F.min_by("rare", "copy").alias("rare"), F.min("copy").alias("copy"))
-    held = sets.select("node", F.explode("rare").alias("shingle"))
-    pivots = held.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last").drop("last")
-    members = held.join(pivots, "shingle").select("pivot", "node").distinct()
+    sets = described.where("node is not null").groupBy("node").agg(F.min_by("rare", "copy").alias("rare"), F.min("copy").alias("copy"), F.max("n_shingles").alias("n_shingles"))
+    held = region_keys(sets, percent)
+    pivots = held.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last"), F.max("first").alias("any_first"))
+    members = held.join(pivots.where("any_first and pivot < last"), "key").select("pivot", "node").distinct()
     texts = members.join(sets.select("node", "copy"), "node").join(source.select("copy", "text").dropDuplicates(["copy"]), "copy")
     links = texts.select("pivot", "node", "text").groupBy("pivot").applyInArrow(link_region(width, percent), "a long, b long")
 

@@ -90,6 +90,25 @@ def test_near_copies(docs, width, percent):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in near_copies.near_copies(docs, width, percent).collect()) == want
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_links_at_the_limit(spark, percent):
+    """Texts that only just link, or just don't, whether words are missing or swapped."""
+    rng, rows, want = random.Random(percent), [], {}
+    for size in [*range(5, 60), 190, 1000]:
+        words = ["".join(rng.choices("abcdefgh", k=rng.randint(6, 12))) for _ in range(size)]
+        fewer, swapped = -(-percent * size // 100), -(-2 * percent * size // (100 + percent))
+        for shared, added in ((fewer, 0), (fewer - 1, 0), (swapped, size - swapped), (swapped - 1, size - swapped + 1)):
+            first = len(rows)
+            kept = rng.sample(words, shared) + [f"{'new' * rng.randint(1, 4)}{first}x{k}" for k in range(added)]
+            # Each pair has a mark of its own, so that pairs of one size don't link.
+            mark = lambda w: f"{w}{first}"
+            rows += [(first, " ".join(map(mark, words))), (first + 1, " ".join(map(mark, kept)))]
+            linked = 100 * shared >= percent * (size + added)
+            want |= {first: first, first + 1: first if linked else first + 1}
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 1, percent)
+    assert {r.doc_id: r.component_id for r in found.collect()} == want
+
+
 def test_regions_split_by_pivots_lose_no_link():
     rng = np.random.default_rng(3)
     centres = [rng.integers(0, 2**60, 60) for _ in range(5)]
