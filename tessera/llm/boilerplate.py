@@ -17,9 +17,17 @@ MARGIN = 0.1
 
 
 def line_key(line: Column) -> Column:
-    """The hash of a line as compared, null for a blank line."""
-    plain = F.trim(F.regexp_replace(F.lower(line), "\\s+", " "))
-    return F.when(plain != "", F.xxhash64(plain))
+    """The hash of a line as compared; all blank lines have that of the empty one."""
+    return F.xxhash64(F.trim(F.regexp_replace(F.lower(line), "\\s+", " ")))
+
+
+def line_keys(text: str) -> Column:
+    """The different keys of a text's lines."""
+    return F.array_distinct(F.transform(F.split(text, "\n"), line_key))
+
+
+def not_blank() -> Column:
+    return F.col("line") != F.xxhash64(F.lit(""))
 
 
 def shared_lines(docs: DataFrame, min_sites: int = 10, text: str = "text", site: str = "source") -> DataFrame:
@@ -28,12 +36,10 @@ def shared_lines(docs: DataFrame, min_sites: int = 10, text: str = "text", site:
     A key and site make one row before sketches are built, so a line that a third of all
     documents hold costs its sketch no more than one row for each site and task.
     """
-    lines = docs.select(F.col(site).cast("string").alias("site"), F.explode(F.split(text, "\n")).alias("line"))
-    pairs = lines.select("site", line_key(F.col("line")).alias("line")).where("line is not null and site is not null")
-    pairs = pairs.groupBy("line", "site").agg(F.count("*").alias("copies"))
-    spread = pairs.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", 12)).alias("sites"), F.sum("copies").alias("copies"))
-    likely = spread.where((F.col("copies") >= min_sites) & (F.col("sites") >= min_sites * (1 - MARGIN)))
+    lines = docs.select(F.col(site).cast("string").alias("site"), F.explode(line_keys(text)).alias("line"))
+    pairs = lines.where(not_blank() & F.col("site").isNotNull()).distinct()
+    spread = pairs.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", 12)).alias("sites"))
+    likely = spread.where(F.col("sites") >= min_sites * (1 - MARGIN))
     near = likely.where(F.col("sites") <= min_sites * (1 + MARGIN)).select("line")
     exact = pairs.join(near, "line", "left_semi").groupBy("line").agg(F.count("*").alias("sites"))
     sure = likely.where(F.col("sites") > min_sites * (1 + MARGIN)).select("line", "sites")
@@ -48,8 +54,8 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, text: str = "text"
     """
     shared = shared_lines(docs, min_sites, text, site).select("line")
     digest = F.md5(text)
-    held = docs.select(digest.alias("_digest"), F.explode(F.array_distinct(F.transform(F.split(text, "\n"), line_key))).alias("line"))
-    found = held.where("line is not null").join(shared, "line").groupBy("_digest").agg(F.collect_set("line").alias("_shared"))
+    held = docs.select(digest.alias("_digest"), F.explode(line_keys(text)).alias("line"))
+    found = held.where(not_blank()).join(shared, "line").groupBy("_digest").agg(F.collect_set("line").alias("_shared"))
     joined = docs.withColumn("_digest", digest).join(found, "_digest", "left")
     lines = F.split(text, "\n")
     keep = F.filter(lines, lambda x: ~F.coalesce(F.array_contains(F.col("_shared"), line_key(x)), F.lit(False)))
