@@ -3,8 +3,11 @@
 Each line's sites are counted by merging HyperLogLog sketches. Only lines whose estimate
 lies near the threshold are counted exactly. Lines are compared lower-cased, with runs of
 white space as one space; blank lines are never boilerplate. A null text stays null, a
-null site counts as no site. Repeated rows and ids change nothing: what goes from a text
-depends on its lines alone.
+null site counts as no site.
+
+A text that many sites copy whole isn't boilerplate, so all copies of a text count as one,
+on one of their sites. A text that would lose nearly everything, such as a slightly
+changed copy, stays as it is: which of such copies to keep is not decided here.
 """
 
 from __future__ import annotations
@@ -12,8 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import scratch_folder
+
 #: Relative error beyond which a sketch of 2**12 registers practically never goes.
 MARGIN = 0.1
+#: A text stays whole if its other lines have less than this share of its characters.
+LEAST_LEFT = 0.1
 
 
 def line_key(line: Column) -> Column:
@@ -30,13 +37,27 @@ def not_blank() -> Column:
     return F.col("line") != F.xxhash64(F.lit(""))
 
 
-def shared_lines(docs: DataFrame, min_sites: int = 10, text: str = "text", site: str = "source") -> DataFrame:
-    """Keys of the lines found on min_sites sites or more, with the number of sites.
+def distinct_texts(docs: DataFrame, text: str = "text", site: str = "source") -> DataFrame:
+    """digest, lines and site of each different text, written once for all who read it.
+
+    The site is one of those that have the text, picked by a hash that differs from text
+    to text: texts copied to the same sites are spread over them.
+    """
+    name = F.col(site).cast("string")
+    found = docs.where(F.col(text).isNotNull()).select(F.md5(text).alias("digest"), line_keys(text).alias("lines"), name.alias("site"))
+    order = F.when(F.col("site").isNotNull(), F.xxhash64("digest", "site"))
+    path = scratch_folder(docs.sparkSession, "lines")
+    found.groupBy("digest").agg(F.first("lines").alias("lines"), F.min_by("site", order).alias("site")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def shared_lines(texts: DataFrame, min_sites: int = 10) -> DataFrame:
+    """Keys of the lines that distinct_texts has on min_sites sites or more, with the number of sites.
 
     A key and site make one row before sketches are built, so a line that a third of all
     documents hold costs its sketch no more than one row for each site and task.
     """
-    lines = docs.select(F.col(site).cast("string").alias("site"), F.explode(line_keys(text)).alias("line"))
+    lines = texts.select("site", F.explode("lines").alias("line"))
     pairs = lines.where(not_blank() & F.col("site").isNotNull()).distinct()
     spread = pairs.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", 12)).alias("sites"))
     likely = spread.where(F.col("sites") >= min_sites * (1 - MARGIN))
@@ -52,14 +73,16 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, text: str = "text"
     Documents are matched to their shared lines by a digest of the text, so that copies
     need one row and neither ids nor other columns matter.
     """
-    shared = shared_lines(docs, min_sites, text, site).select("line")
-    digest = F.md5(text)
-    held = docs.select(digest.alias("_digest"), F.explode(line_keys(text)).alias("line"))
+    texts, digest = distinct_texts(docs, text, site), F.md5(text)
+    shared = shared_lines(texts, min_sites).select("line")
+    held = texts.select(F.col("digest").alias("_digest"), F.explode("lines").alias("line"))
     found = held.where(not_blank()).join(shared, "line").groupBy("_digest").agg(F.collect_set("line").alias("_shared"))
     joined = docs.withColumn("_digest", digest).join(found, "_digest", "left")
     lines = F.split(text, "\n")
     keep = F.filter(lines, lambda x: ~F.coalesce(F.array_contains(F.col("_shared"), line_key(x)), F.lit(False)))
     cut = joined.withColumn("_kept", F.when(F.col("_shared").isNotNull(), keep))
+    enough = F.char_length(F.trim(F.concat_ws("", "_kept"))) >= LEAST_LEFT * F.char_length(text)
+    cut = cut.withColumn("_kept", F.when(enough, F.col("_kept")))
     return cut.withColumns({
         "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
         "n_removed": F.when(F.col("_kept").isNull(), 0).otherwise(F.size(lines) - F.size("_kept")).cast("long"),

@@ -167,6 +167,17 @@ def test_shared_lines_go(docs):
     assert len(out) == len(made_up())
 
 
+def test_copied_texts_keep_their_lines(spark):
+    """Copies and near copies on many sites stay whole, while a line that different texts share goes."""
+    lines = [f"Line {i} of an article that others print too." for i in range(30)]
+    rows = [("copy", "\n".join(lines[:15]), f"site{i}") for i in range(12)]
+    rows += [("near", "\n".join([*lines[15:], f"Seen {i}"]), f"site{i}") for i in range(12)]
+    rows += [("own", f"Menu\nWhat only page {i} says", f"site{i}") for i in range(12)]
+    out = boilerplate.remove_shared_lines(spark.createDataFrame(rows, "kind string, text string, source string")).collect()
+    own = [("own", f"What only page {i} says") for i in range(12)]
+    assert Counter((r.kind, r.text) for r in out) == Counter([r[:2] for r in rows[:24]] + own)
+
+
 def test_licence_notices(spark):
     texts = spark.createDataFrame([(1, "Code.\nReleased under the MIT license!\nEnd"), (2, None), (3, "the MIT mascot")], "doc_id long, text string")
     assert [(r.doc_id, r.license) for r in licenses.scan(texts).collect()] == [(1, "MIT")]
