@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 
 MEMBERS = 32
-HIDDEN = 12
+HIDDEN = 16
 LANES = 512
 WINDOW = 16
 #: Tokens of a section of a long text, for training.
@@ -73,7 +73,8 @@ class Lanes:
         if longest:
             ends = np.union1d(np.concatenate([np.arange(a, b, longest) for a, b in zip(ends[:-1], whole, strict=True) if b - a > longest] or [whole]), ends)
         sizes = np.diff(ends) + 1
-        count = max(1, min(LANES, len(sizes)))
+        # More lanes than the longest text can fill would only take up memory.
+        count = max(1, min(LANES, len(sizes), -(-int(sizes.sum()) // int(sizes.max(initial=1)))))
         free, lane, at = [(0, i) for i in range(count)], np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
         for text in np.argsort(-sizes, kind="stable").tolist():
             at[text], lane[text] = heapq.heappop(free)

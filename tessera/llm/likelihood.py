@@ -27,12 +27,12 @@ from tessera.session import scratch_folder
 
 #: Frequent words whose counts every task gets, and those the model knows by themselves.
 KNOWN = 1 << 17
-NETWORK = 15 * gru.MEMBERS
+NETWORK = 31 * gru.MEMBERS
 SHAPES = 8
 STOP = np.int64(0x5D0C)  # stands for the hash of the token that ends a text
 SLOT = np.uint64(44)
 ROUNDS = 2
-PIECE = 8 << 20
+PIECE = 4 << 20
 
 
 def pieces(batches) -> Iterator[pa.RecordBatch]:

@@ -201,6 +201,19 @@ def test_model_learns_held_out_texts():
     assert gru.score(trainer.model, test, 100).sum() > 0.75 * gru.score(model, test, 100).sum()
 
 
+def test_model_knows_frequent_words_by_themselves():
+    words = np.arange(2000, dtype=np.int64) << 44
+    vocabulary = likelihood.Vocabulary(words, np.arange(2000, 0, -1), np.zeros(2000, np.int64), {0: (2_001_000, 2000)})
+    model = gru.new_model(vocabulary.counts, vocabulary.full)
+    assert vocabulary.full == 992 and model["state"].shape == (16, 48)
+
+
+def test_long_text_takes_no_room_in_other_lanes():
+    ends = np.cumsum([0, 20_000, *[50] * 1000])
+    lanes = gru.Lanes(np.zeros(ends[-1], np.int64), ends, 1)
+    assert (lanes.target >= 0).sum() == ends[-1] + 1001 and lanes.target.size < 2 * ends[-1]
+
+
 def test_word_counts(docs):
     out = likelihood.log_likelihoods(docs).toPandas()
     rows, fold = made_up(), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
