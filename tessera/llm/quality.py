@@ -34,7 +34,7 @@ class Rule:
 
 
 RULES = (
-    Rule("length", "n_words", 50, 100_000),
+    Rule("length", "n_words", 50),
     Rule("word_length", "mean_word_chars", 2.5, 12),
     Rule("symbols", "symbols_per_word", None, 0.1),
     Rule("stop_words", "stop_word_share", 0.02, None),

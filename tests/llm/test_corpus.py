@@ -189,6 +189,14 @@ def test_rules_keep_rows_whole(docs):
     assert kept.where("doc_id = 10 and n_words = 'clash'").count() == 1
 
 
+def test_long_clean_texts_are_kept(spark):
+    rng = random.Random(1)
+    words = ["the", *("".join(rng.choices("abcdefgh", k=5)) for _ in range(20))]
+    book = " ".join(rng.choice(words) + rng.choice("abcdefghijklmnopqrst") if i % 9 else "the" for i in range(120_000))
+    row = quality.judge(spark.createDataFrame([(1, book)], "doc_id long, text string")).first()
+    assert row.n_words == 120_000 and row.broken_rules == [] and row.kept
+
+
 def test_model_learns_held_out_texts():
     rng = np.random.default_rng(0)
     tokens = np.cumsum(rng.integers(1, 3, 40_000)) % 32  # each token limits the next to two
