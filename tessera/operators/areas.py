@@ -17,23 +17,26 @@ from tessera.functions.projection import fresh, sql_let
 GEOM_TYPE = "array<array<array<struct<x:double,y:double>>>>"
 
 
-def areas(features: DataFrame) -> DataFrame:
-    """One row per area: ``aoi_id, epsg, n_features, feats``.
+def all_areas(features: DataFrame) -> DataFrame:
+    """One row per area, in whatever CRS: ``aoi_id, epsg, n_features, feats``.
 
     ``feats`` is ``array<struct<feature_id, epsg, geom>>`` in feature order; exact
-    repeated feature rows count once.  All features of an area share its CRS.  Areas in
-    a CRS that can't be projected are left out; ``unsupported_areas`` lists them.
+    repeated feature rows count once.  All features of an area share its CRS.
     """
-    features = features.where(P.is_supported("epsg"))
     feats = F.array_sort(F.collect_set(F.struct("feature_id", "epsg", "geom")))
     return (features.groupBy("aoi_id").agg(feats.alias("feats"))
             .select("aoi_id", F.col("feats")[0]["epsg"].alias("epsg"),
                     F.size("feats").alias("n_features"), "feats"))
 
 
+def areas(features: DataFrame) -> DataFrame:
+    """``all_areas`` without those in a CRS that can't be projected; ``unsupported_areas`` lists them."""
+    return all_areas(features.where(P.is_supported("epsg")))
+
+
 def dissolve(features: DataFrame) -> DataFrame:
     """One multi-part geometry per area, parts in feature order, attributes dropped."""
-    a = areas(features)
+    a = all_areas(features)
     return a.select("aoi_id", "epsg", "n_features",
                     F.flatten(F.transform("feats", lambda f: f["geom"])).alias("geom"))
 
@@ -58,7 +61,7 @@ def _edges(col: str) -> str:
 
 def bounds(features: DataFrame) -> DataFrame:
     """Bounding box of each area in its own CRS, over every vertex of every ring."""
-    a = areas(features)
+    a = all_areas(features)
     return a.select("aoi_id", "epsg", F.expr(G.sql_bbox(_all_geoms())).alias("b")).select(
         "aoi_id", "epsg", "b.*")
 

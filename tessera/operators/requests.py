@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions import projection as P
+
 REQUEST_COLUMNS = ["request_id", "aoi_id", "collection", "bands", "start_date", "end_date",
                    "resolution_m", "clip", "max_cloud_cover"]
 
@@ -14,14 +16,17 @@ def validate(requests: DataFrame, features: DataFrame) -> DataFrame:
 
     ``clip`` defaults to true.  ``error`` is ``no_aoi`` when no feature row has the
     request's aoi_id, else ``no_collection`` when collection is null, else
-    ``no_resolution`` when resolution_m is null.  Collection text is not checked
+    ``no_resolution`` when resolution_m is null, else ``unsupported_crs`` when the area is
+    stored in a CRS that can't be projected.  Collection text is not checked
     against the catalog here; unknown ids simply match nothing later.
     """
-    ids = features.select("aoi_id").distinct().withColumn("_has_area", F.lit(True))
+    placed = F.coalesce(P.is_supported("epsg"), F.lit(False))
+    ids = features.groupBy("aoi_id").agg(F.bool_and(placed).alias("_placed")).withColumn("_has_area", F.lit(True))
     r = requests.join(ids, "aoi_id", "left")
     error = (F.when(F.col("_has_area").isNull(), F.lit("no_aoi"))
              .when(F.col("collection").isNull(), F.lit("no_collection"))
-             .when(F.col("resolution_m").isNull(), F.lit("no_resolution")))
+             .when(F.col("resolution_m").isNull(), F.lit("no_resolution"))
+             .when(~F.col("_placed"), F.lit("unsupported_crs")))
     r = r.withColumn("clip", F.coalesce(F.col("clip"), F.lit(True))).withColumn("error", error)
     return r.select(*REQUEST_COLUMNS, "error")
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera import jobs
-from tessera.operators import areas, cube
+from tessera.operators import areas, cube, requests
 from tessera.plans import exports
 from tessera.sources import rasters
 from tessera.streaming.catalog import SceneCatalog
@@ -53,6 +53,15 @@ def test_areas_in_other_projections_are_listed_not_placed(spark):
     assert [tuple(r) for r in areas.unsupported_areas(f).collect()] == [(1, 3857)]
 
 
+def test_areas_in_other_projections_keep_their_box_and_stop_requests(spark):
+    f = features(spark, [(1, 3857, square(1_280_000, 6_130_000, 100)), (2, 32632, square(690_000, 5_334_000, 100))])
+    assert {(r.aoi_id, r.epsg, r.xmin) for r in areas.bounds(f).collect()} == {(1, 3857, 1_280_000.0), (2, 32632, 690_000.0)}
+    assert {r.aoi_id for r in areas.dissolve(f).collect()} == {1, 2}
+    wanted = spark.createDataFrame([(i, i, "c", ["red"], None, None, 10.0, True, None) for i in (1, 2, 3)],
+                                   "request_id long, aoi_id long, collection string, bands array<string>, start_date date, end_date date, resolution_m double, clip boolean, max_cloud_cover double")
+    assert {r.request_id: r.error for r in requests.validate(wanted, f).collect()} == {1: "unsupported_crs", 2: None, 3: "no_aoi"}
+
+
 def test_a_reopened_catalog_goes_by_its_own_buckets(spark, sf0001, tmp_path):
     feed = spark.read.parquet(f"{sf0001}/scene_items.parquet")
     SceneCatalog(spark, str(tmp_path / "c"), 16).upsert(feed)
