@@ -189,6 +189,16 @@ def test_rules_keep_rows_whole(docs):
     assert kept.where("doc_id = 10 and n_words = 'clash'").count() == 1
 
 
+def test_licence_notices_beside_other_text(spark):
+    """Made-up headers and sentences around notices."""
+    notice = dict(licenses.TEMPLATES[3:4])["MIT"].split()
+    header = ["# Copyright 2020 Some One", "#", *("# " + " ".join(notice[i : i + 10]) for i in range(0, len(notice), 10)), "#", "# The notice above shall be included in all copies.", "import os"]
+    rows = [(1, "\n".join(header)), (2, "\n".join(x for x in header if x != "#")), (3, "This article is free to share. Licensed under CC BY 4.0."),
+            (4, "Licensed under CC BY-SA 4.0. The pictures are not free: all rights reserved.")]
+    found = licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(1, "MIT"), (2, "MIT"), (3, "CC-BY-4.0"), (4, "CC-BY-SA-4.0"), (4, "all-rights-reserved")]
+
+
 def test_long_clean_texts_are_kept(spark):
     rng = random.Random(1)
     words = ["the", *("".join(rng.choices("abcdefgh", k=5)) for _ in range(20))]
