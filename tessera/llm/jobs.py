@@ -1,4 +1,4 @@
-"""Batch jobs over a folder that holds the tables documents and benchmark.
+"""Batch jobs over a folder that holds the tables documents, pages and benchmark.
 
 Each takes the session and the folder, works on every whole text and returns a row for
 each document, or for each finding. Digests stand for long texts and lists of ids.
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import boilerplate, bpe, fm_index, licenses, likelihood, near_copies, positions, quality, shards, suffix_buckets
+from tessera.llm import alignment, boilerplate, bpe, fm_index, licenses, likelihood, main_text, near_copies, positions, quality, resampling, shards, suffix_buckets
 from tessera.session import scratch_folder
 
 
@@ -89,3 +89,22 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of each text under word counts and under a recurrent model."""
     return likelihood.log_likelihoods(documents(spark, folder))
+
+
+def tokenizer_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up in each text, and how usual their pairs are."""
+    where = tokenizers or os.environ["TOKENIZER_DIR"]
+    return alignment.link_report(documents(spark, folder), os.path.join(where, "byte_bpe_50k.tiktoken"), os.path.join(where, "piece_bpe_32k.model"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page, and its number of characters."""
+    found = main_text.extract(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_like_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn to resemble the benchmark's words."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    drawn = resampling.resample(documents(spark, folder), items, percent=10, least_words=20, longest=1, buckets=10_000, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")

@@ -13,8 +13,6 @@ as an empty one when texts are dealt to the training part.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -22,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import gru
-from tessera.llm.words import find_words, hash_words, texts_of
+from tessera.llm.words import find_words, hash_words, pieces, texts_of
 from tessera.session import scratch_folder
 
 #: Frequent words whose counts every task gets, and those the model knows by themselves.
@@ -32,18 +30,6 @@ SHAPES = 8
 STOP = np.int64(0x5D0C)  # stands for the hash of the token that ends a text
 SLOT = np.uint64(44)
 ROUNDS = 2
-PIECE = 4 << 20
-
-
-def pieces(batches) -> Iterator[pa.RecordBatch]:
-    """Batches cut between texts so that each has about PIECE bytes of text or fewer."""
-    for batch in batches:
-        _, offsets = texts_of(batch["text"])
-        low = 0
-        while low < len(batch):
-            high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + PIECE, "right")) - 1)
-            yield batch.slice(low, high - low)
-            low = high
 
 
 def shaped_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

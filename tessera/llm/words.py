@@ -9,6 +9,7 @@ with a chance of about 2**-64.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,17 @@ def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def pieces(batches, text: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Batches cut between texts so that each has about size bytes of text or fewer."""
+    for batch in batches:
+        _, offsets = texts_of(batch[text])
+        low = 0
+        while low < len(batch):
+            high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
+            yield batch.slice(low, high - low)
+            low = high
+
+
 @functools.cache
 def letters(separators: bytes) -> np.ndarray:
     """For each byte value, whether it belongs to a word."""
