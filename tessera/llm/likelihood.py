@@ -29,22 +29,20 @@ NETWORK = 31 * gru.MEMBERS
 SHAPES = 8
 STOP = np.int64(0x5D0C)  # stands for the hash of the token that ends a text
 SLOT = np.uint64(44)
-ROUNDS = 2
 
 
 def shaped_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and shape of each word, and the word offsets of the texts.
 
-    A shape tells if the word starts with a capital, ends with a mark and has an accent.
+    A shape tells if the word is long, ends with a mark and has an accent. Case doesn't matter.
     """
     data, offsets = texts_of(column)
     starts, ends, words = find_words(data, offsets)
-    hashes = hash_words(data, starts, ends).view(np.int64)
+    hashes = hash_words(data, starts, ends, lower=True).view(np.int64)
     if not len(starts):
         return hashes, np.zeros(0, np.int64), words
-    first, last = data[starts], data[ends - 1]
     accent = np.maximum.reduceat(data, starts) >= 128  # what stands between words is ASCII
-    shape = ((first >= 65) & (first <= 90)) + 2 * (last < 48) + 4 * accent
+    shape = (ends - starts > 8) + 2 * (data[ends - 1] < 48) + 4 * accent
     return hashes, shape, words
 
 
@@ -99,9 +97,13 @@ def _train(batches, shared):
         yield pa.RecordBatch.from_arrays([pa.array([flat]), pa.array([trainer.tokens])], ["weights", "tokens"])
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> dict[str, np.ndarray]:
-    """A model that has read each text once, a share of them in each round."""
+def train(docs: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
+    """A model that has read each text once, a share of them in each round.
+
+    The more tasks learn side by side, the more often their weights are averaged.
+    """
     spark, model = docs.sparkSession, gru.new_model(vocabulary.counts, vocabulary.full)
+    rounds = 1 + docs.rdd.getNumPartitions().bit_length()
     share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds))
     for number in range(rounds):
         shared = spark.sparkContext.broadcast((vocabulary, model))
