@@ -24,10 +24,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.words import pieces
+
 #: How texts are split before pairs are merged, for the published 50k vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ANEW = regex.compile(r"(?<=[\p{L}\p{N}!-/:-@\[-`{-~])[ \n]")
 IDS = T.ArrayType(T.IntegerType(), False)
+#: Bytes of text, or of ids, that a task works on at once.
+PIECE = 2 << 20
 
 
 @functools.cache
@@ -40,7 +44,7 @@ def encoding(ranks: str, split: str = SPLIT) -> tiktoken.Encoding:
 
 def _add_ids(batches, ranks: str, split: str, text: str, ids: str):
     codec = encoding(ranks, split)
-    for batch in batches:
+    for batch in pieces(batches, text, PIECE):
         found = [np.array(codec.encode_ordinary(x.as_py() or ""), np.int32) for x in batch[text]]
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         flat = pa.array(np.concatenate([*found, np.zeros(0, np.int32)]))
@@ -52,6 +56,15 @@ def _encode_rows(docs: DataFrame, ranks: str, split: str, text: str, ids: str) -
     return docs.mapInArrow(lambda batches: _add_ids(batches, ranks, split, text, ids), schema)
 
 
+def _chunks(batches, size: int, overlap: int):
+    """The chunks of each text; those after the first also see the character before them."""
+    for batch in batches:
+        for digest, text in zip(batch["digest"].to_pylist(), batch["whole"].to_pylist(), strict=True):
+            for chunk, low in enumerate(range(0, len(text), size)):
+                seen = text[max(low - 1, 0) : low + size + overlap]
+                yield pa.RecordBatch.from_pylist([{"digest": digest, "chunk": chunk, "seen": seen}], pa.schema([("digest", pa.string()), ("chunk", pa.int32()), ("seen", pa.string())]))
+
+
 def _own_parts(batches, size: int, overlap: int):
     """Give each chunk the text from its own first fresh start to that of the next."""
 
@@ -81,12 +94,9 @@ def encode(docs: DataFrame, ranks: str, split: str = SPLIT, text: str = "text",
     is_long = F.coalesce(F.char_length(text) > size, F.lit(False))
     short = _encode_rows(docs.where(~is_long), ranks, split, text, ids)
 
-    long = docs.where(is_long).withColumn("_digest", F.sha2(text, 256))
-    whole = long.groupBy(F.col("_digest").alias("digest")).agg(F.first(text).alias("whole"))
-    # Chunks after the first also see the character before them.
-    seen = "substring(whole, greatest(1, chunk * {0}), {0} + {1} + if(chunk > 0, 1, 0))".format(size, overlap)
-    chunks = whole.selectExpr("digest", "whole", f"posexplode(sequence(0, cast((char_length(whole) - 1) div {size} as int))) as (chunk, _n)")
-    chunks = chunks.selectExpr("digest", "cast(chunk as int) as chunk", f"{seen} as seen").repartition("digest", "chunk")
+    long = docs.where(is_long).select(F.struct("*").alias("row"), F.sha2(text, 256).alias("digest"))
+    whole = long.groupBy("digest").agg(F.first(F.col("row")[text]).alias("whole"))
+    chunks = whole.mapInArrow(lambda b: _chunks(b, size, overlap), "digest string, chunk int, seen string").repartition("digest", "chunk")
     parts = chunks.mapInArrow(lambda b: _own_parts(b, size, overlap), "digest string, chunk int, joined boolean, part string")
     order = Window.partitionBy("digest").orderBy("chunk")
     parts = parts.withColumn("piece", F.sum(F.when(F.col("joined"), 0).otherwise(1)).over(order))
@@ -94,13 +104,12 @@ def encode(docs: DataFrame, ranks: str, split: str = SPLIT, text: str = "text",
     pieces = pieces.select("digest", "piece", F.concat_ws("", F.col("parts.part")).alias("part"))
     encoded = _encode_rows(pieces, ranks, split, "part", "ids").select("digest", "piece", "ids")
     stitched = encoded.groupBy("digest").agg(F.array_sort(F.collect_list(F.struct("piece", "ids"))).alias("all"))
-    stitched = stitched.select(F.col("digest").alias("_digest"), F.flatten(F.col("all.ids")).alias(ids))
-    return short.unionByName(long.join(stitched, "_digest").drop("_digest"))
+    return short.unionByName(long.join(stitched, "digest").select("row.*", F.flatten(F.col("all.ids")).alias(ids)))
 
 
 def _add_bytes(batches, ranks: str, split: str, ids: str, out: str):
     codec = encoding(ranks, split)
-    for batch in batches:
+    for batch in pieces(batches, ids, PIECE):
         texts = [codec.decode_bytes(x.as_py() or []) for x in batch[ids]]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, out])
 
@@ -116,7 +125,7 @@ def digests(encoded: DataFrame, ranks: str, split: str = SPLIT) -> DataFrame:
     """doc_id, n_tokens, and SHA-256 of the ids as little-endian 32-bit numbers and of the decoded bytes."""
 
     def hashed(batches):
-        for batch in batches:
+        for batch in pieces(batches, "ids", PIECE):
             found = [hashlib.sha256(np.asarray(x.values if x.is_valid else [], "<u4").tobytes()).hexdigest() for x in batch["ids"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_tokens"], pa.array(found, pa.string()), batch["decoded_sha256"]],
                                              ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])

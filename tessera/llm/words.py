@@ -40,9 +40,13 @@ def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pieces(batches, text: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Batches cut between texts so that each has about size bytes of text or fewer."""
+    """Batches cut between rows so that each has about size bytes of text, or of a list's numbers, or fewer."""
     for batch in batches:
-        _, offsets = texts_of(batch[text])
+        column = batch[text]
+        if pa.types.is_list(column.type):
+            offsets = np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(), dtype=np.int64)]) * (column.type.value_type.bit_width // 8)
+        else:
+            _, offsets = texts_of(column)
         low = 0
         while low < len(batch):
             high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
