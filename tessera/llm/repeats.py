@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tessera.llm.words import byte_values, find_words, hash_runs, hash_words, mix, powers, texts_of, window_minima
 
 #: Windows keyed at once, and bytes of distinct segments searched at once.
-BLOCK = 1 << 20
-PART = 2 << 20
+BLOCK = 1 << 19
+PART = 1 << 20
 
 
 @dataclass(frozen=True)
