@@ -3,10 +3,15 @@
 A text is the set of its word shingles. All sets that share one of their rarest shingles
 belong to the region of one pivot, the least of them; two sets within the threshold
 always share such a shingle, so no link is lost between regions. Sets whose sizes differ
-too much for a link don't meet, nor do sets that share only late shingles. A region is split
-again around pivots of its own: each set goes to the nearest pivot, and also to every
-other that is farther by no more than twice the threshold distance, since the triangle
-inequality rules out links beyond that. Small or undivided regions are compared exactly.
+too much for a link don't meet, nor do sets that share only late shingles.
+
+Sharing a shingle is no more than a hint, so regions are sifted first, by sketches that
+count each set's shingles in a few buckets. Sketches lie no farther apart than their sets
+do, so a set whose sketch is far from all others has no link, and its text stays where it
+is. What is left of a region is split again around pivots of its own: each set goes to the
+nearest pivot, and also to every other that is farther by no more than twice the threshold
+distance, since the triangle inequality rules out links beyond that. Small or undivided
+regions are compared exactly.
 
 Equal sets count as one. Texts without words are linked with nothing. Shingles are known
 by 56-bit hashes and their length. Rarity is judged by length, which needs no counts: it
@@ -20,16 +25,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.words import find_words, hash_runs, hash_words, mix, texts_of
+from tessera.llm.words import find_words, hash_runs, hash_words, mix, pieces, texts_of
 from tessera.session import scratch_folder
 
 #: Regions up to this many sets are compared without being split again.
 LEAF = 64
 PIVOTS = 8
+#: Buckets of a sketch, one byte each.
+SKETCH = 128
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -51,21 +58,68 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield np.unique((255 - np.minimum(length, 255)).astype(np.uint64) << np.uint64(56) | runs >> np.uint64(8))
 
 
+def region_keys(ids: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a set, with one in common for any two sets that link; even for late shingles.
+
+    Sets within the threshold share one of so many first shingles, in any fixed order.
+    Take the first that two linked sets share. What the smaller set has before it is
+    missing in the larger, so there can't be much of it: the shingle is an early one
+    there. Sizes fall into classes so wide that linked sets lie in one class or in two
+    neighbours. A set has a key for each rare shingle in its own class, and for each early
+    one in the next class too, where larger partners are.
+    """
+    n = len(ids)
+    rare, at = ids[: n - -(-percent * n // 100) + 1], np.arange(n - -(-percent * n // 100) + 1)
+    early = 100 * (n - at) >= percent * (n + at)
+    # A little wider than needed, so that rounding can't part sizes at the very limit.
+    level = math.floor(math.log(n) / math.log(100 / percent * (1 + 1e-6)))
+    keys = [mix(x + np.uint64(2 * k + 1)) for x, k in ((rare, level), (rare[early], level + 1))]
+    return np.concatenate([keys[0] & ~np.uint64(1) | early.astype(np.uint64), keys[1] | np.uint64(1)]).view(np.int64)
+
+
 def _described(batches, width: int, percent: int):
-    """Number of shingles, id of the set and its rarest shingles, for each text."""
+    """Number of shingles, id of the set, its keys and its sketch, for each text."""
     for batch in batches:
-        sizes, nodes, rare = [], [], []
-        for ids in shingle_sets(batch["text"], width):
-            n = len(ids)
-            sizes.append(n)
-            nodes.append(int(mix(np.array([(mix(ids).sum(dtype=np.uint64)) + np.uint64(n)], np.uint64)).view(np.int64)[0]) if n else None)
-            # Sets within the threshold share at least one of so many, in any fixed order.
-            rare.append(ids[: n - -(-percent * n // 100) + 1 if n else 0].view(np.int64))
-        ends = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["copy"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-             pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*rare, np.zeros(0, np.int64)])))],
-            ["doc_id", "copy", "n_shingles", "node", "rare"])
+        seen: set[int] = set()
+        for part in pieces([batch]):
+            sizes, nodes, keys, sketches = [], [], [], []
+            for ids in shingle_sets(part["text"], width):
+                node = int(mix(np.array([mix(ids).sum(dtype=np.uint64) + np.uint64(len(ids))], np.uint64)).view(np.int64)[0]) if len(ids) else None
+                new = node is not None and node not in seen  # copies side by side need keys once
+                sizes.append(len(ids))
+                nodes.append(node)
+                keys.append(region_keys(ids, percent) if new else np.zeros(0, np.int64))
+                sketches.append(np.minimum(np.bincount((ids % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH), 255).astype(np.uint8).tobytes() if new else None)
+                seen.add(node)
+            ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], part["copy"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys))), pa.array(sketches, pa.binary())],
+                ["doc_id", "copy", "n_shingles", "node", "keys", "sketch"])
+
+
+def sift_region(percent: int):
+    """A function that returns the sets of a region whose sketch is near that of another."""
+
+    def sift(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("n_shingles")
+        sizes = rows["n_shingles"].to_numpy()
+        counts = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH).astype(np.int16)
+        # No set links with one of more than so many shingles.
+        last = np.searchsorted(sizes, 100 * sizes // percent, "right")
+        near = np.zeros(len(sizes), bool)
+        first = np.searchsorted(sizes, -(-percent * sizes // 100))
+        for at in range(len(sizes)):
+            if not near[at]:
+                some = slice(first[at], last[at])
+                apart = np.abs(counts[some] - counts[at]).sum(1)
+                held = (100 + percent) * apart <= (100 - percent) * (sizes[some] + sizes[at])
+                held[at - first[at]] = False
+                near[some] |= held
+                near[at] = held.any()
+        return rows.select(["pivot", "node", "copy"]).filter(pa.array(near))
+
+    return sift
 
 
 class Region:
@@ -153,24 +207,6 @@ def link_region(width: int, percent: int):
     return link
 
 
-def region_keys(sets: DataFrame, percent: int) -> DataFrame:
-    """node and key, with a key in common for any two sets that link; first tells early shingles.
-
-    Take the first shingle that two linked sets share. What the smaller set has before it
-    is missing in the larger, so there can't be much of it: the shingle is an early one
-    there. Sizes fall into classes so wide that linked sets lie in one class or in two
-    neighbours. A set has a key for each rare shingle in its own class, and for each early
-    one in the next class too, where larger partners are.
-    """
-    size, at = F.col("n_shingles"), F.col("at")
-    # A little wider than needed, so that rounding can't part sizes at the very limit.
-    level = F.floor(F.log(size) / math.log(100 / percent * (1 + 1e-6)))
-    held = sets.select("node", "n_shingles", F.posexplode("rare").alias("at", "shingle"))
-    held = held.withColumn("first", 100 * (size - at) >= percent * (size + at))
-    levels = F.when(F.col("first"), F.array(level, level + 1)).otherwise(F.array(level))
-    return held.withColumn("level", F.explode(levels)).select("node", "first", F.xxhash64("shingle", "level").alias("key"))
-
-
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_shingles and component_id, the least id reachable by links, for each row.
 
@@ -179,20 +215,26 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
     Two texts link if their shingle sets share percent of their union or more. Rows with
     equal ids stay separate rows. A null id is never the least, unless all are null.
     """
-    source = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"), F.md5(text).alias("copy"))
-    path = scratch_folder(docs.sparkSession, "shingles")
-    source.mapInArrow(lambda b: _described(b, width, percent), "doc_id long, copy string, n_shingles long, node long, rare array<long>").write.parquet(path)
-    described = docs.sparkSession.read.parquet(path)
-
-    sets = described.where("node is not null").groupBy("node").agg(F.min_by("rare", "copy").alias("rare"), F.min("copy").alias("copy"), F.max("n_shingles").alias("n_shingles"))
-    held = region_keys(sets, percent)
-    pivots = held.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last"), F.max("first").alias("any_first"))
-    members = held.join(pivots.where("any_first and pivot < last"), "key").select("pivot", "node").distinct()
-    texts = members.join(sets.select("node", "copy"), "node").join(source.select("copy", "text").dropDuplicates(["copy"]), "copy")
+    source, folder = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"), F.md5(text).alias("copy")), scratch_folder(docs.sparkSession, "shingles")
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.parquet(f"{folder}/{name}")
+
+    described = written(source.mapInArrow(
+        lambda b: _described(b, width, percent), "doc_id long, copy string, n_shingles long, node long, keys array<long>, sketch binary"), "sets")
+    # The lowest bit of a key tells an early shingle; a region needs one.
+    held, alike = described.select("node", F.explode("keys").alias("key")), Window.partitionBy(F.shiftright("key", 1))
+    met = held.select("node", F.min("node").over(alike).alias("pivot"), F.max("node").over(alike).alias("last"), F.max(F.col("key").bitwiseAND(1)).over(alike).alias("early"))
+    members = met.where("early = 1 and pivot < last").select("pivot", "node").distinct()
+    sets = described.where("sketch is not null").groupBy("node").agg(F.min(F.struct("copy", "n_shingles", "sketch")).alias("set")).select("node", "set.*")
+    sifted = members.join(sets, "node").groupBy("pivot").applyInArrow(sift_region(percent), "pivot long, node long, copy string")
+    # Written, so that Spark knows its size before it chooses how to fetch the texts.
+    texts = written(sifted, "regions").join(source.select("copy", "text"), "copy").dropDuplicates(["pivot", "node"])
     links = texts.select("pivot", "node", "text").groupBy("pivot").applyInArrow(link_region(width, percent), "a long, b long")
 
     roots = components(links)
-    placed = described.drop("rare").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = described.select("doc_id", "copy", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return placed.join(least, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), "copy", F.col("root").alias("group"))

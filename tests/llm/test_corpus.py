@@ -1,6 +1,8 @@
 """Corpus operators against plain Python, on small texts made up for the tests."""
 
 import base64
+import hashlib
+import itertools
 import os
 import random
 import re
@@ -167,15 +169,51 @@ def test_shared_lines_go(docs):
     assert len(out) == len(made_up())
 
 
-def test_copied_texts_keep_their_lines(spark):
-    """Copies and near copies on many sites stay whole, while a line that different texts share goes."""
+def test_articles_stay_once(spark):
+    """Of an article that twelve sites print beside lines of their own one copy stays; menus go from every page."""
     lines = [f"Line {i} of an article that others print too." for i in range(30)]
     rows = [("copy", "\n".join(lines[:15]), f"site{i}") for i in range(12)]
     rows += [("near", "\n".join([*lines[15:], f"Seen {i}"]), f"site{i}") for i in range(12)]
     rows += [("own", f"Menu\nWhat only page {i} says", f"site{i}") for i in range(12)]
     out = boilerplate.remove_shared_lines(spark.createDataFrame(rows, "kind string, text string, source string")).collect()
-    own = [("own", f"What only page {i} says") for i in range(12)]
-    assert Counter((r.kind, r.text) for r in out) == Counter([r[:2] for r in rows[:24]] + own)
+    assert Counter((r.kind, r.text) for r in out if r.kind != "near") == Counter(rows_of("copy", rows) + [("own", f"What only page {i} says") for i in range(12)])
+    near = [r.text for r in out if r.kind == "near"]
+    assert sum(x in dict.fromkeys(r[1] for r in rows) for x in near) == 1 and sum(x.startswith("Seen") for x in near) == 11
+
+
+def rows_of(kind, rows):
+    return [r[:2] for r in rows if r[0] == kind]
+
+
+def test_shared_lines_against_plain_python(spark):
+    """Made-up pages of menu lines, long passages and lines of their own, on a few sites."""
+    rng = random.Random(11)
+    common = [*(f"Menu  {i}" for i in range(8)), *(" ".join(rng.choices("abcdefgh", k=30)) for _ in range(6))]
+    rows = []
+    for i in range(60):
+        at = rng.randrange(14)
+        lines = [f"own {i} {k}" for k in range(3)] + common[at : at + rng.randint(0, 6)] + ["", rng.choice(common).upper()]
+        rows.append((i, "\n".join(lines), rng.choice([None, *(f"site{k}" for k in range(9))]), "clash", "clash"))
+    key, digest = lambda x: " ".join(x.lower().split()), lambda x: hashlib.md5(x.encode()).digest()
+    sites = {}
+    for _, text, site, *_ in rows:
+        for line in text.split("\n"):
+            sites.setdefault(key(line), set()).add(site)
+    shared = {line for line, on in sites.items() if line and len(on - {None}) >= 6}
+    passages = {}
+    for _, text, *_ in rows:
+        lines = [key(x) for x in text.split("\n") if key(x)]
+        for is_shared, run in itertools.groupby(lines, shared.__contains__):
+            run = list(run)
+            if is_shared and sum(len(x.split()) for x in run) >= 50:
+                for line in run:
+                    passages[line] = min(passages.get(line, b"\xff"), digest(text))
+                    passages[line, digest(text)] = True
+    stays = lambda line, text: key(line) not in shared or passages.get(key(line)) == digest(text) and (key(line), digest(text)) in passages
+    want = {i: "\n".join(x for x in text.split("\n") if stays(x, text)) for i, text, *_ in rows}
+    docs = spark.createDataFrame(rows, SCHEMA.replace("_row string", "digest string")).repartition(3)
+    out = boilerplate.remove_shared_lines(docs, min_sites=6)
+    assert {r.doc_id: r.text for r in out.collect()} == want and len(passages) and out.where("digest = 'clash'").count() == 60
 
 
 def test_licence_notices(spark):
@@ -236,7 +274,7 @@ def test_word_counts(docs):
     out = likelihood.log_likelihoods(docs).toPandas()
     rows, fold = made_up(), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
     held = {r.doc_id for r in docs.where(fold == 2).collect()}
-    words = [[*WORD.findall(r[1] or ""), None] for r in rows]
+    words = [[*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), r[1] or "")), None] for r in rows]
     counts = Counter(w for r, t in zip(rows, words, strict=True) if r[0] not in held for w in t)
     total = sum(counts.values())
     want = sorted(sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in t) for t in words)
