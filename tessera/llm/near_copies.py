@@ -35,8 +35,8 @@ from tessera.session import scratch_folder
 #: Regions up to this many sets are compared without being split again.
 LEAF = 64
 PIVOTS = 8
-#: Buckets of a sketch, one byte each.
-SKETCH = 128
+#: The fewest buckets of a sketch, one byte each; larger sets have up to eight shingles in each.
+SKETCH = 64
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -77,6 +77,13 @@ def region_keys(ids: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate([keys[0] & ~np.uint64(1) | early.astype(np.uint64), keys[1] | np.uint64(1)]).view(np.int64)
 
 
+def sketch(ids: np.ndarray) -> bytes:
+    """How many shingles fall into each bucket; adding a sketch's halves gives that of half as many."""
+    buckets = max(SKETCH, 1 << (-(-len(ids) // 8) - 1).bit_length())
+    counts = np.bincount((ids % np.uint64(buckets)).astype(np.int64), minlength=buckets)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _described(batches, width: int, percent: int):
     """Number of shingles, id of the set, its keys and its sketch, for each text."""
     for batch in batches:
@@ -89,7 +96,7 @@ def _described(batches, width: int, percent: int):
                 sizes.append(len(ids))
                 nodes.append(node)
                 keys.append(region_keys(ids, percent) if new else np.zeros(0, np.int64))
-                sketches.append(np.minimum(np.bincount((ids % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH), 255).astype(np.uint8).tobytes() if new else None)
+                sketches.append(sketch(ids) if new else None)
                 seen.add(node)
             ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
@@ -103,20 +110,24 @@ def sift_region(percent: int):
 
     def sift(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("n_shingles")
-        sizes = rows["n_shingles"].to_numpy()
-        counts = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH).astype(np.int16)
-        # No set links with one of more than so many shingles.
-        last = np.searchsorted(sizes, 100 * sizes // percent, "right")
-        near = np.zeros(len(sizes), bool)
-        first = np.searchsorted(sizes, -(-percent * sizes // 100))
-        for at in range(len(sizes)):
-            if not near[at]:
-                some = slice(first[at], last[at])
+        sizes, sketches = rows["n_shingles"].to_numpy(), rows["sketch"].to_pylist()
+        buckets, near = np.array([len(x) for x in sketches]), np.zeros(len(sizes), bool)
+        for level in np.unique(buckets):
+            # Linked sets have as many buckets, or the larger one twice as many.
+            own = np.flatnonzero((buckets == level) | (buckets == 2 * level))
+            counts = np.stack([np.frombuffer(sketches[i], np.uint8).reshape(-1, level).sum(0, dtype=np.int16) for i in own])
+            held, first_level = sizes[own], buckets[own] == level
+            low, high = np.searchsorted(held, -(-percent * held // 100)), np.searchsorted(held, 100 * held // percent, "right")
+            for at in range(len(own)):
+                if near[own[at]]:
+                    continue
+                some = slice(low[at], high[at])
                 apart = np.abs(counts[some] - counts[at]).sum(1)
-                held = (100 + percent) * apart <= (100 - percent) * (sizes[some] + sizes[at])
-                held[at - first[at]] = False
-                near[some] |= held
-                near[at] = held.any()
+                close = (100 + percent) * apart <= (100 - percent) * (held[some] + held[at])
+                close &= first_level[some] | first_level[at]
+                close[at - low[at]] = False
+                near[own[some][close]] = True
+                near[own[at]] = close.any()
         return rows.select(["pivot", "node", "copy"]).filter(pa.array(near))
 
     return sift

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -111,6 +112,18 @@ def test_links_at_the_limit(spark, percent):
     assert {r.doc_id: r.component_id for r in found.collect()} == want
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sifting_loses_no_link(percent):
+    """Made-up sets around the sizes where sketches get more buckets."""
+    rng, sets = np.random.default_rng(percent), []
+    for size in [*rng.integers(5, 40, 30), *rng.integers(480, 540, 40), *rng.integers(1000, 1060, 20)]:
+        whole = rng.integers(0, 2**63, size).astype(np.uint64)
+        sets += [whole, whole[: -(-percent * size // 100)], rng.integers(0, 2**63, size).astype(np.uint64)]
+    table = pa.table({"pivot": [0] * len(sets), "node": range(len(sets)), "copy": [""] * len(sets), "n_shingles": [len(x) for x in sets], "sketch": [near_copies.sketch(x) for x in sets]})
+    kept = set(near_copies.sift_region(percent)(table)["node"].to_pylist())
+    assert kept >= {i for i in range(len(sets)) if i % 3 < 2} and len(kept) < 0.75 * len(sets)
+
+
 def test_regions_split_by_pivots_lose_no_link():
     rng = np.random.default_rng(3)
     centres = [rng.integers(0, 2**60, 60) for _ in range(5)]
