@@ -17,6 +17,7 @@ from tessera.operators import grid as Gd
 from tessera.operators import raster as R
 from tessera.operators import requests as Rq
 from tessera.operators import search as S
+from tessera.plans import blocks as B
 from tessera.plans import exports as X
 from tessera.plans import images as I
 from tessera.plans import stac
@@ -153,6 +154,12 @@ def requests_validate(spark, root) -> DataFrame:
     return Rq.validate(t.requests(), t.raw("aoi_features"))
 
 
+def cube_refresh_plan(spark, root) -> DataFrame:
+    """Scenes that each request gained, lost or has in an older version since it was submitted."""
+    t = _t(spark, root)
+    return S.refresh_plan(t.requests(), t.raw("aoi_features"), t.raw("scene_items"))
+
+
 def request_batch_report(spark, root) -> DataFrame:
     t = _t(spark, root)
     return Rq.batch_report(t.requests(), t.raw("aoi_features"), _matches(t))
@@ -258,6 +265,38 @@ def cube_create_images(spark, root) -> DataFrame:
                                 t.collections(), catalog_bands(t))
 
 
+def _stac_parts(t: Tables) -> tuple[DataFrame, ...]:
+    """Steps, grids, bands and tiles of every request's catalog cube."""
+    return B.layers(_matches(t)), _grids(t), stac.request_bands(t.requests(), t.collections()), t.tiles()
+
+
+_VALUES = ["request_id", "time", "band", "ix", "iy", "x", "y", "value"]
+
+
+def cube_create_stac_values(spark, root) -> DataFrame:
+    """Every request's catalog cube as long rows, one for each step, band and kept cell."""
+    return B.cube_values(*_stac_parts(_t(spark, root))).select(*_VALUES)
+
+
+def cube_create_images_values(spark, root) -> DataFrame:
+    """Every request's image cube as long rows: a step for each scene, masked to the area."""
+    t = _t(spark, root)
+    steps = B.layers(I.image_matches(t.requests(), t.raw("aoi_features"), t.scenes()), per_scene=True)
+    bands = stac.request_bands(t.requests(), t.collections())
+    values = B.cube_values(steps, _grids(t), bands, t.tiles(), always_mask=True)
+    return values.select("request_id", "step", "time", F.col("layer").alias("scene_id"), *_VALUES[2:-1], "inside", "value")
+
+
+def cube_median_composite(spark, root) -> DataFrame:
+    """The median over time of each request's cube, a gap-poor image of its area."""
+    return B.median_composite(B.cube_values(*_stac_parts(_t(spark, root)))).select("request_id", "band", "ix", "iy", "x", "y", "value", "n_valid")
+
+
+def area_band_timeseries(spark, root) -> DataFrame:
+    """Statistics of every band within each requested area, at each time step."""
+    return B.area_statistics(*_stac_parts(_t(spark, root)))
+
+
 # ------------------------------------------------------------------ catalog and files
 
 def collections_list(spark, root) -> DataFrame:

@@ -34,7 +34,7 @@ def resolution(requests: DataFrame, features: DataFrame) -> DataFrame:
     return ra.select("request_id", "epsg", "res")
 
 
-def request_grids(requests: DataFrame, features: DataFrame, materialized: bool = True) -> DataFrame:
+def request_grids(requests: DataFrame, features: DataFrame) -> DataFrame:
     """One row per request with a resolution and an area, carrying its whole grid.
 
     Columns: request ids and options, ``epsg``, ``res``, grid ranges
@@ -44,7 +44,7 @@ def request_grids(requests: DataFrame, features: DataFrame, materialized: bool =
     rectangle when clipping (clip true or null), else the whole grid.
 
     The table is small (one row per request) and read by several branches of a
-    cube plan, so by default it is materialized once to the checkpoint folder.
+    cube plan, so it is materialized once to the checkpoint folder.
     Each row fans out into its request's cells downstream, so a written table with
     fewer partitions than the cores is read back hash partitioned on ``request_id``.
     """
@@ -78,7 +78,7 @@ def request_grids(requests: DataFrame, features: DataFrame, materialized: bool =
         "wy_min": F.when(clip, F.col("ky_min")).otherwise(F.col("iy_min")),
         "wy_max": F.when(clip, F.col("ky_max")).otherwise(F.col("iy_max")),
     }).drop("feats")
-    return materialize(ra).repartition("request_id") if materialized else ra
+    return materialize(ra).repartition("request_id")
 
 
 def grid_build(grids: DataFrame) -> DataFrame:

@@ -40,22 +40,32 @@ def tile_pixels(tiles: DataFrame) -> DataFrame:
         masked(F.col("sample"), F.col("nodata")).alias("value"))
 
 
-def _tile_extent_in(target_epsg: str) -> F.Column:
-    """Bounding box, in ``target_epsg`` (SQL), of the tile's extent (corners and edge midpoints)."""
+def tile_extent_in(target_epsg: str) -> F.Column:
+    """A box, in ``target_epsg`` (SQL), that holds all of the tile.
+
+    An edge bends between its ends, at most by about as much as its middle lies beside
+    the straight line; the box of corners and middles is widened by that.
+    """
     x0, y0 = "x0", "y0"
     x1, y1 = "(x0 + width * res)", "(y0 - height * res)"
     xm, ym = f"(({x0} + {x1}) / 2)", f"(({y0} + {y1}) / 2)"
     v = P.fresh("v")
     pts = ", ".join(P.sql_transform(px, py, "proj_epsg", target_epsg)
                     for px, py in [(x0, y0), (x1, y0), (x0, y1), (x1, y1), (xm, y0), (xm, y1), (x0, ym), (x1, ym)])
+
+    def bend(p: str, axis: str) -> str:
+        # Places of each edge's middle and of its two ends.
+        return "greatest(" + ", ".join(f"abs({p}[{m}].{axis} - ({p}[{a}].{axis} + {p}[{b}].{axis}) / 2)"
+                                       for m, a, b in ((4, 0, 1), (5, 2, 3), (6, 0, 2), (7, 1, 3))) + ")"
+
     return F.expr(P.sql_let(f"array({pts})", lambda p: (
-        f"named_struct('xmin', array_min(transform({p}, {v} -> {v}.x)), "
-        f"'ymin', array_min(transform({p}, {v} -> {v}.y)), "
-        f"'xmax', array_max(transform({p}, {v} -> {v}.x)), "
-        f"'ymax', array_max(transform({p}, {v} -> {v}.y)))")))
+        f"named_struct('xmin', array_min(transform({p}, {v} -> {v}.x)) - {bend(p, 'x')}, "
+        f"'ymin', array_min(transform({p}, {v} -> {v}.y)) - {bend(p, 'y')}, "
+        f"'xmax', array_max(transform({p}, {v} -> {v}.x)) + {bend(p, 'x')}, "
+        f"'ymax', array_max(transform({p}, {v} -> {v}.y)) + {bend(p, 'y')})")))
 
 
-def _span(lo: str, hi: str) -> F.Column:
+def span(lo: str, hi: str) -> F.Column:
     """``lo..hi`` as an array, or null (no rows once exploded) where ``lo > hi``.
 
     Empty windows are dropped by the explode rather than by a filter: a filter
@@ -80,7 +90,7 @@ def sample_to_grid(pairs: DataFrame, g_epsg: str = "g_epsg", g_res: str = "g_res
     x0, y0, tr = F.col("x0"), F.col("y0"), F.col("res")
     native = F.struct(x0.alias("xmin"), (y0 - F.col("height") * tr).alias("ymin"),
                       (x0 + F.col("width") * tr).alias("xmax"), y0.alias("ymax"))
-    ext = F.when(same, native).otherwise(F.col(extent) if extent else _tile_extent_in(g_epsg))
+    ext = F.when(same, native).otherwise(F.col(extent) if extent else tile_extent_in(g_epsg))
     p = pairs.withColumn("_ext", ext)
     p = p.withColumns({
         "_ix0": F.greatest(wx0, F.ceil(F.col("_ext.xmin") / gr - 0.5) - 1),
@@ -88,8 +98,8 @@ def sample_to_grid(pairs: DataFrame, g_epsg: str = "g_epsg", g_res: str = "g_res
         "_iy0": F.greatest(wy0, F.ceil(F.col("_ext.ymin") / gr - 0.5) - 1),
         "_iy1": F.least(wy1, F.floor(F.col("_ext.ymax") / gr - 0.5) + 1),
     })
-    p = p.withColumn("iy", F.explode(_span("_iy0", "_iy1")))
-    p = p.withColumn("ix", F.explode(_span("_ix0", "_ix1")))
+    p = p.withColumn("iy", F.explode(span("_iy0", "_iy1")))
+    p = p.withColumn("ix", F.explode(span("_ix0", "_ix1")))
     xc, yc = (F.col("ix") + 0.5) * gr, (F.col("iy") + 0.5) * gr
     p = P.with_transform(p, xc, yc, ge, F.col("proj_epsg"), out="_t")
     col = F.floor((F.col("_t_x") - x0) / tr)
@@ -128,7 +138,7 @@ def resample(tiles: DataFrame, target: float = 20.0) -> DataFrame:
 def reproject(tiles: DataFrame, degrees: float = 0.0001) -> DataFrame:
     """Every tile warped by nearest neighbour onto a lon/lat grid of ``degrees`` cells."""
     t = tiles.select(*_tile_cols()).withColumns({"g_epsg": F.lit(P.LONLAT), "g_res": F.lit(float(degrees))})
-    t = t.withColumn("_ll", _tile_extent_in(str(P.LONLAT)))
+    t = t.withColumn("_ll", tile_extent_in(str(P.LONLAT)))
     t = t.withColumns({
         "wx_min": F.floor(F.col("_ll.xmin") / degrees) - 1, "wx_max": F.ceil(F.col("_ll.xmax") / degrees) + 1,
         "wy_min": F.floor(F.col("_ll.ymin") / degrees) - 1, "wy_max": F.ceil(F.col("_ll.ymax") / degrees) + 1,

@@ -24,10 +24,10 @@ from tessera.operators import areas as A
 CELL_DEG = 0.1
 
 
-def scene_index(scenes: DataFrame) -> DataFrame:
-    """Latest scene versions with the fields search needs: parsed cloud cover, box."""
+def scene_index(scenes: DataFrame, *others: str) -> DataFrame:
+    """Scene versions with the fields search needs, parsed cloud cover and box among them."""
     return scenes.select("scene_id", "collection", "datetime", "bbox", "footprint",
-                         parse.cloud_cover("properties").alias("cloud_cover"))
+                         parse.cloud_cover("properties").alias("cloud_cover"), *others)
 
 
 def by_collection(scenes: DataFrame, collection: str = "optical-l2a") -> DataFrame:
@@ -204,7 +204,7 @@ def search(requests: DataFrame, features: DataFrame, scenes: DataFrame,
     """
     r = request_boxes(requests.select("request_id", "aoi_id", "collection", "start_date", "end_date",
                                       "max_cloud_cover"), features)
-    s = scene_index(scenes).filter(F.col("datetime").isNotNull())
+    s = scene_index(scenes, *[c for c in scene_cols if c not in ("datetime", "cloud_cover")]).filter(F.col("datetime").isNotNull())
     s = s.select("scene_id", "collection", "bbox", *[c for c in scene_cols])
     sd, ed = F.col("start_date"), F.col("end_date")
     # Requests with a date range also join on the month, so a hot cell's scenes of
@@ -292,10 +292,43 @@ def unmatched(requests: DataFrame, matches: DataFrame) -> DataFrame:
             .select("request_id", "aoi_id", "collection"))
 
 
+def refresh_plan(requests: DataFrame, features: DataFrame, items: DataFrame) -> DataFrame:
+    """Matches that differ between a request's submission and now, as added, removed or updated.
+
+    Every version of a scene is valid from its publication until the next one's, so a
+    single search over all versions finds both what matches now and what matched when
+    each request was submitted.  ``updated_at`` is that of the scene's latest version.
+    """
+    versions = items.dropDuplicates(["scene_id", "updated_at"])
+    of_scene = Window.partitionBy("scene_id")
+    versions = versions.withColumns({
+        "until": F.lead("updated_at").over(of_scene.orderBy("updated_at")),
+        "newest": F.max("updated_at").over(of_scene)})
+    found = search(requests, features, versions, scene_cols=("datetime", "cloud_cover", "updated_at", "until", "newest"))
+    found = found.join(requests.select("request_id", "submitted_at"), "request_id")
+    published, until, asked = F.col("updated_at"), F.col("until"), F.col("submitted_at")
+    then = (published <= asked) & (until.isNull() | (until > asked))
+    both = found.groupBy("request_id", "scene_id").agg(
+        F.max(F.when(until.isNull(), published)).alias("now"), F.max(F.when(then, published)).alias("then"),
+        F.max("newest").alias("updated_at"))
+    change = (F.when(F.col("then").isNull(), F.when(F.col("now").isNotNull(), F.lit("added")))
+              .when(F.col("now").isNull(), F.lit("removed")).when(F.col("now") != F.col("then"), F.lit("updated")))
+    return both.withColumn("change", change).filter(F.col("change").isNotNull()).select("request_id", "scene_id", "change", "updated_at")
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements over the raw tables registered as views, stating what the
 # search jobs return; the test suite compares the jobs with them.
 
+_MATCHES = """s.datetime IS NOT NULL AND s.collection = r.collection
+        AND (r.start_date IS NULL OR r.end_date IS NULL
+             OR (s.datetime >= CAST(r.start_date AS TIMESTAMP)
+                 AND s.datetime < CAST(r.end_date + INTERVAL 1 DAY AS TIMESTAMP)))
+        AND (r.max_cloud_cover IS NULL OR s.cloud_cover < r.max_cloud_cover)
+        AND s.bbox.xmin <= b.xmax AND b.xmin <= s.bbox.xmax
+        AND s.bbox.ymin <= b.ymax AND b.ymin <= s.bbox.ymax"""
+
+
 def _search_ctes() -> str:
     return """
 WITH req AS (SELECT DISTINCT ON (request_id) * FROM cube_requests ORDER BY request_id),
@@ -315,13 +348,7 @@ box AS (SELECT aoi_id, min(lon) AS xmin, min(lat) AS ymin, max(lon) AS xmax, max
 m AS (SELECT r.request_id, s.scene_id, s.datetime, s.cloud_cover
       FROM req r JOIN box b ON r.aoi_id = b.aoi_id
       JOIN scn2 s ON s.collection = r.collection
-      WHERE s.datetime IS NOT NULL
-        AND (r.start_date IS NULL OR r.end_date IS NULL
-             OR (s.datetime >= CAST(r.start_date AS TIMESTAMP)
-                 AND s.datetime < CAST(r.end_date + INTERVAL 1 DAY AS TIMESTAMP)))
-        AND (r.max_cloud_cover IS NULL OR s.cloud_cover < r.max_cloud_cover)
-        AND s.bbox.xmin <= b.xmax AND b.xmin <= s.bbox.xmax
-        AND s.bbox.ymin <= b.ymax AND b.ymin <= s.bbox.ymax)
+      WHERE """ + _MATCHES + """)
 """
 
 
@@ -339,3 +366,20 @@ SELECT request_id, scene_id, datetime, rank FROM (
   SELECT request_id, scene_id, datetime,
          CAST(row_number() OVER (PARTITION BY request_id ORDER BY datetime, scene_id) AS INTEGER) AS rank
   FROM m) WHERE rank <= 5"""
+
+#: Each request's matches among the versions of its time, and among those of now.
+CUBE_REFRESH_PLAN_SQL = _search_ctes() + """,
+published AS (SELECT DISTINCT ON (scene_id, updated_at) *, regexp_replace(element_at(properties, 'eo:cloud_cover')[1],
+                                                                          '^\\s+|\\s+$', '', 'g') AS t FROM scene_items),
+versions AS (SELECT *, CASE WHEN regexp_full_match(t, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(t AS DOUBLE) END AS cloud_cover
+             FROM published),
+seen AS (SELECT r.request_id, s.scene_id, s.updated_at, b.aoi_id IS NOT NULL AND """ + _MATCHES + """ AS fits
+         FROM req r JOIN versions s ON s.updated_at <= r.submitted_at LEFT JOIN box b ON r.aoi_id = b.aoi_id
+         QUALIFY row_number() OVER (PARTITION BY r.request_id, s.scene_id ORDER BY s.updated_at DESC) = 1),
+before AS (SELECT request_id, scene_id, updated_at FROM seen WHERE fits),
+latest AS (SELECT scene_id, max(updated_at) AS updated_at FROM scene_items GROUP BY scene_id),
+after AS (SELECT request_id, scene_id, updated_at FROM m JOIN latest USING (scene_id))
+SELECT request_id, scene_id, CASE WHEN before.scene_id IS NULL THEN 'added' WHEN after.scene_id IS NULL THEN 'removed' ELSE 'updated' END AS change,
+       latest.updated_at
+FROM before FULL JOIN after USING (request_id, scene_id) JOIN latest USING (scene_id)
+WHERE before.updated_at IS DISTINCT FROM after.updated_at"""

@@ -44,7 +44,7 @@ def _vertices(ring) -> F.Column:
     return F.transform(ring, lambda p: F.struct(p[0].alias("x"), p[1].alias("y")))
 
 
-def _geom(geometry) -> F.Column:
+def polygon_parts(geometry) -> F.Column:
     """Geometry as parts of rings of vertices; null for other geometry types."""
     coords = geometry["coordinates"]
     polygon = F.from_json(coords, f"array<{_RING}>")
@@ -84,7 +84,7 @@ def read_areas(spark: SparkSession, folder: str, glob: str = "*.geojson") -> tup
     feats = (files.filter(F.col("reason").isNull())
              .select("path", F.col("aoi").cast("bigint").alias("aoi_id"), "epsg",
                      F.posexplode(F.coalesce("features", F.array())).alias("feature_id", "f"))
-             .withColumn("geom", _geom(F.col("f.geometry"))))
+             .withColumn("geom", polygon_parts(F.col("f.geometry"))))
     bad_feats = feats.filter(F.col("geom").isNull()).select(
         "path", F.col("feature_id").cast("int"),
         F.concat(F.lit("unsupported geometry "), F.coalesce(F.col("f.geometry.type"), F.lit("null")))

@@ -89,7 +89,7 @@ ODD_SHAPES = [
 @pytest.mark.parametrize("res", [10.0, 20.0, 7.0])
 def test_mask_matches_brute_force_on_odd_shapes(spark, res):
     f = _features(spark, ODD_SHAPES)
-    grids = Gd.request_grids(_requests(spark, [1, 2, 3, 4, 5, 6], res), f, materialized=False)
+    grids = Gd.request_grids(_requests(spark, [1, 2, 3, 4, 5, 6], res), f)
     mask = Gd.mask_polygon(grids).toPandas()
     got = {(r.request_id, r.ix, r.iy): r.inside for r in mask.itertuples()}
     g = grids.select("request_id", "ix_min", "ix_max", "iy_min", "iy_max").toPandas()
@@ -105,7 +105,7 @@ def test_mask_matches_brute_force_on_odd_shapes(spark, res):
 def test_clip_crops_to_inside_rectangle_and_keeps_grid_without_clip(spark):
     f = _features(spark, ODD_SHAPES)
     for clip in (True, False):
-        grids = Gd.request_grids(_requests(spark, [1, 6], 20.0, clip), f, materialized=False)
+        grids = Gd.request_grids(_requests(spark, [1, 6], 20.0, clip), f)
         cells = Gd.clip(grids).toPandas()
         stats = Gd.clip_stats(grids).toPandas().set_index("request_id")
         for rid, c in cells.groupby("request_id"):

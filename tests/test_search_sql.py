@@ -16,6 +16,7 @@ CASES = {
     "scenes_search": (jobs.scenes_search, S.SCENES_SEARCH_SQL),
     "scenes_count": (jobs.scenes_count, S.SCENES_COUNT_SQL),
     "requests_unmatched": (jobs.requests_unmatched, S.REQUESTS_UNMATCHED_SQL),
+    "cube_refresh_plan": (jobs.cube_refresh_plan, S.CUBE_REFRESH_PLAN_SQL),
     "scenes_first_n": (jobs.scenes_first_n, S.SCENES_FIRST_N_SQL),
 }
 
