@@ -297,6 +297,19 @@ def area_band_timeseries(spark, root) -> DataFrame:
     return B.area_statistics(*_stac_parts(_t(spark, root)))
 
 
+def area_ndvi_timeseries(spark, root) -> DataFrame:
+    """Mean vegetation index of the clear cells of each requested area, at each time step."""
+    t = _t(spark, root)
+    steps, grids, _, tiles = _stac_parts(t)
+    return B.area_vegetation(steps, grids, t.requests(), t.collections(), tiles)
+
+
+def cube_fill_gaps(spark, root) -> DataFrame:
+    """Each request's cube with gaps interpolated over time."""
+    filled = B.fill_gaps(B.cube_values(*_stac_parts(_t(spark, root))))
+    return filled.select("request_id", "time", "band", "ix", "iy", "value", "filled")
+
+
 # ------------------------------------------------------------------ catalog and files
 
 def collections_list(spark, root) -> DataFrame:

@@ -1,9 +1,9 @@
 """Cube assembly: fusing scenes, band pivots, time axes, previews and tags.
 
 Fusing ("mosaic") keeps, per output cell and time step, the non-null value of the
-least scene_id.  It is written as ``min_by(value, scene_id if value is not null)``,
-which a hash aggregate combines map-side, so only one partial row per key and map
-task is shuffled.  Pivoting bands happens in the same aggregate.
+least scene_id.  It is written as ``min_by(value, order if value is not null)``.  Where the
+winner's name isn't needed, the order is a number, which lets Spark aggregate by hashing;
+a text makes it sort.  Pivoting bands happens in the same aggregate.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from tessera.operators.raster import masked
 
 FILL_MASK = "FILL_MASK"
 RGB = ("B04", "B03", "B02")
+#: Cells on a side of the blocks in which tiles of one time meet, and what a block is known by.
+BLOCK = 256
+LAYER = ["collection", "datetime", "proj_epsg", "bx", "by"]
 
 
 def _winner(value="value", scene="scene_id", when=None):
@@ -39,44 +42,42 @@ def mosaic_request(pixels: DataFrame) -> DataFrame:
     return m.select("request_id", "time", "band", "ix", "iy", "value", "scene_id", "n_scenes")
 
 
-def tile_global_cells(tiles: DataFrame, scenes: DataFrame) -> DataFrame:
+def tile_cells(tiles: DataFrame, scenes: DataFrame) -> DataFrame:
     """Every tile sample on its CRS-wide cell grid: ``gx = x0/res + col``, ``gy = y0/res - row - 1``.
 
-    Scenes without a datetime are dropped.
+    Tiles are dealt by time and by blocks of that grid (``bx``, ``by``) before their samples
+    become rows, so tiles that overlap meet in one task and no pixel is shuffled.  ``rank``
+    orders the scenes of one time by scene_id.  Scenes without a datetime are dropped.
     """
+    of_time = Window.partitionBy("collection", "datetime").orderBy("scene_id")
     s = scenes.filter(F.col("datetime").isNotNull()).select("scene_id", "collection", "datetime")
-    t = tiles.join(s, "scene_id")
-    p = t.select("scene_id", "collection", "datetime", "proj_epsg", "band", "res", "x0", "y0", "width",
-                 "nodata", F.posexplode("samples").alias("pos", "sample"))
+    t = tiles.join(s.withColumn("rank", F.row_number().over(of_time)), "scene_id")
+    left, top = (F.round(F.col(c) / F.col("res")).cast("long") for c in ("x0", "y0"))
+    t = t.select("scene_id", "rank", "collection", "datetime", "proj_epsg", "band", "res", left.alias("left"), top.alias("top"),
+                 "width", "height", "nodata", "samples")
+    block = lambda c: F.floor(c / BLOCK)
+    t = t.withColumn("bx", F.explode(F.sequence(block(F.col("left")), block(F.col("left") + F.col("width") - 1))))
+    t = t.withColumn("by", F.explode(F.sequence(block(F.col("top") - F.col("height")), block(F.col("top") - 1))))
+    p = t.repartition("collection", "datetime", "proj_epsg", "bx", "by").select("*", F.posexplode("samples").alias("pos", "sample"))
     row = (F.col("pos") / F.col("width")).cast("long")
     col = (F.col("pos") % F.col("width")).cast("long")
-    return p.select("scene_id", "collection", "datetime", "proj_epsg", "band", "res",
-                    (F.round(F.col("x0") / F.col("res")).cast("long") + col).alias("gx"),
-                    (F.round(F.col("y0") / F.col("res")).cast("long") - row - 1).alias("gy"),
-                    masked(F.col("sample"), F.col("nodata")).alias("value"))
+    p = p.withColumns({"gx": F.col("left") + col, "gy": F.col("top") - row - 1})
+    p = p.filter((block(F.col("gx")) == F.col("bx")) & (block(F.col("gy")) == F.col("by")))
+    return p.select(*LAYER, "band", "res", "gx", "gy", "scene_id", "rank", masked(F.col("sample"), F.col("nodata")).alias("value"))
 
 
 def mosaic_tiles(tiles: DataFrame, scenes: DataFrame) -> DataFrame:
     """Scenes of one collection sharing a datetime fused per band on each CRS grid."""
-    g = tile_global_cells(tiles, scenes)
-    m = mosaic(g, ["collection", "datetime", "proj_epsg", "band", "res", "gx", "gy"])
+    m = mosaic(tile_cells(tiles, scenes), [*LAYER, "band", "res", "gx", "gy"])
     return m.select("collection", "datetime", "proj_epsg", "band", "res", "gx", "gy",
                     "value", "scene_id", "n_valid")
 
 
-def fuse_pivot(pixels: DataFrame, keys, bands) -> DataFrame:
-    """Mosaic and band pivot in one aggregate: one column per band in ``bands``."""
-    aggs = []
-    for b in bands:
-        v, _ = _winner(when=F.col("band") == F.lit(b))
-        aggs.append(v.alias(b))
-    return pixels.groupBy(*keys).agg(*aggs)
-
-
 def pivot_bands(tiles: DataFrame, scenes: DataFrame, bands=("B02", "B03", "B04"), res: float = 10.0) -> DataFrame:
     """Fused layers of the given bands at one pixel size, one column per band."""
-    g = tile_global_cells(tiles.filter((F.col("res") == res) & F.col("band").isin(list(bands))), scenes)
-    return fuse_pivot(g, ["collection", "datetime", "proj_epsg", "gx", "gy"], bands)
+    g = tile_cells(tiles.filter((F.col("res") == res) & F.col("band").isin(list(bands))), scenes)
+    fused = g.groupBy(*LAYER, "gx", "gy").agg(*[_winner(scene="rank", when=F.col("band") == b)[0].alias(b) for b in bands])
+    return fused.drop("bx", "by")
 
 
 def unpivot_bands(wide: DataFrame, keys, bands=RGB) -> DataFrame:

@@ -20,6 +20,9 @@ from tessera.functions import geometry as G
 from tessera.operators import areas as A
 from tessera.session import materialize
 
+#: Cells of a block of grid rows, unless a single row has more.
+BLOCK_CELLS = 1 << 14
+
 
 def request_areas(requests: DataFrame, features: DataFrame) -> DataFrame:
     """Requests (one per request_id) joined to their area rows; unmatched drop out."""
@@ -85,14 +88,29 @@ def grid_build(grids: DataFrame) -> DataFrame:
     return grids.select("request_id", "epsg", "res", "ix_min", "ix_max", "iy_min", "iy_max")
 
 
-def window_rows(grids: DataFrame, keep=("request_id",)) -> DataFrame:
-    """One row per request and kept grid row: ``iy``, its spans and the column window."""
-    offset = F.col("wy_min") - F.col("iy_min")
-    rows = F.slice("rows", (offset + 1).cast("int"), (F.col("wy_max") - F.col("wy_min") + 1).cast("int"))
-    g = grids.filter(F.col("wy_min").isNotNull())
-    return (g.select(*keep, "res", "wx_min", "wx_max", F.explode(rows).alias("r"))
-            .select(*keep, "res", "wx_min", "wx_max", F.col("r.iy").alias("iy"),
-                    F.col("r.spans").alias("spans")))
+def block_rows(grids: DataFrame) -> DataFrame:
+    """Grids with ``block_height``, their rows per block, and ``n_blocks``; those without kept cells go."""
+    g = grids.filter(F.col("wx_min").isNotNull())
+    height = F.greatest(F.lit(1), F.floor(F.lit(BLOCK_CELLS) / (F.col("wx_max") - F.col("wx_min") + 1)))
+    return g.withColumn("block_height", height).withColumn(
+        "n_blocks", F.floor((F.col("wy_max") - F.col("wy_min")) / height) + 1)
+
+
+def block_span() -> dict[str, F.Column]:
+    """First and last grid row of a block, as columns ``by_min`` and ``by_max``."""
+    low = F.col("wy_min") + F.col("block") * F.col("block_height")
+    return {"by_min": low, "by_max": F.least(F.col("wy_max"), low + F.col("block_height") - 1)}
+
+
+def window_blocks(grids: DataFrame, keep=("request_id",)) -> DataFrame:
+    """One row per request and block of kept grid rows, dealt to the tasks by block.
+
+    Cells are only made from here on, so a large area keeps many tasks busy.
+    """
+    b = block_rows(grids).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+    b = b.withColumns(block_span())
+    own = F.slice("rows", (F.col("by_min") - F.col("iy_min") + 1).cast("int"), (F.col("by_max") - F.col("by_min") + 1).cast("int"))
+    return b.select(*keep, "block", "res", "wx_min", "wx_max", own.alias("rows")).repartition("request_id", "block")
 
 
 def window_runs(grids: DataFrame, keep=("request_id",)) -> DataFrame:
@@ -102,10 +120,9 @@ def window_runs(grids: DataFrame, keep=("request_id",)) -> DataFrame:
     column range) and ``inside``.  Exploding ``a..b`` gives the cells with their
     flag, without testing each cell against the row's spans.
     """
-    r = window_rows(grids, keep)
+    r = window_blocks(grids, keep).select(*keep, "res", "wx_min", "wx_max", F.inline("rows"))
     runs = G.row_runs(F.col("spans"), F.col("wx_min").cast("long"), F.col("wx_max").cast("long"))
-    return (r.select(*keep, "res", "iy", F.explode(runs).alias("_run"))
-            .select(*keep, "res", "iy", "_run.a", "_run.b", "_run.inside"))
+    return r.select(*keep, "res", "iy", F.inline(runs))
 
 
 def window_cells(grids: DataFrame, keep=("request_id",)) -> DataFrame:

@@ -1,5 +1,6 @@
 """Cubes with their values, against the wide cubes, numpy and each other."""
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera import jobs
-from tessera.operators import raster
+from tessera.operators import grid, raster
 from tessera.plans import blocks
 
 KEY = ["request_id", "time", "band", "ix", "iy"]
@@ -49,7 +50,7 @@ def test_scene_steps_are_those_of_the_wide_cube(spark, root):
 
 
 def test_small_blocks_change_nothing(spark, root, values, monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_CELLS", 60)
+    monkeypatch.setattr(grid, "BLOCK_CELLS", 60)
     assert rows(jobs.cube_create_stac_values(spark, root)) == rows(values)
 
 
@@ -72,14 +73,41 @@ def test_area_statistics(spark, root):
     assert rows(found) == rows(inside.select(*found.columns)) == rows(whole)
 
 
+def test_vegetation_index(spark, root):
+    t = jobs._t(spark, root)
+    steps, grids, _, tiles = jobs._stac_parts(t)
+    ids = [r.request_id for r in t.requests().join(t.collections().where("array_contains(band_names, 'SCL') and array_contains(band_names, 'B8A') and array_contains(band_names, 'B04')"),
+                                                  F.col("collection") == F.col("collection_id")).collect()]
+    bands = t.requests().where(F.col("request_id").isin(ids)).select("request_id", F.array(*map(F.lit, ("B04", "B8A", "SCL"))).alias("bands"))
+    want, cells = {}, {}
+    for r in blocks.cube_values(steps, grids, bands, tiles).where("inside").collect():
+        cells.setdefault((r.request_id, r.time), {}).setdefault((r.ix, r.iy), {})[r.band] = r.value
+    for key, own in cells.items():
+        clear = [(c["B8A"] - c["B04"]) / (c["B8A"] + c["B04"]) for c in own.values()
+                 if None not in c.values() and c["SCL"] not in (0, 3, 8, 9, 10) and c["B8A"] + c["B04"]]
+        want[key] = len(own), len(clear), pytest.approx(np.mean(clear)) if clear else None
+    assert {(r.request_id, r.time): (r.n_cells, r.n_clear, r.ndvi) for r in jobs.area_ndvi_timeseries(spark, root).collect()} == want
+
+
+def test_gaps_are_filled_over_time(spark):
+    """Made-up series with gaps at the ends, in the middle and over uneven steps."""
+    day = lambda d: dt.datetime(2024, 1, 1 + d, 12)
+    series = {"B04": [(0, None), (1, 10.0), (2, None), (5, 50.0), (6, None)], "SCL": [(0, 4.0), (1, None), (2, None), (3, 8.0), (4, None), (6, 9.0)], "none": [(0, None)]}
+    rows = [(1, 0, band, 0, 0, day(d), v) for band, own in series.items() for d, v in own]
+    out = blocks.fill_gaps(spark.createDataFrame(rows, "request_id long, block long, band string, iy long, ix long, time timestamp_ntz, value double"))
+    found = {(r.band, r.time.day - 1): (r.value, r.filled) for r in out.collect()}
+    assert found["B04", 2] == (20.0, True) and found["SCL", 1] == (4.0, True) and found["SCL", 2] == (8.0, True) and found["SCL", 4] == (8.0, True)
+    assert sum(filled for _, filled in found.values()) == 4 and found["B04", 0] == found["B04", 6] == found["none", 0] == (None, False)
+
+
 @pytest.mark.parametrize("x0", [445_000.0, 300_000.0])
 def test_warped_tiles_lose_no_cell(spark, x0):
     """A made-up tile 110 km wide, across the zone's central meridian or beside it."""
     size, res, degrees = 110, 1000.0, 0.01
     tile = spark.createDataFrame([("s", "b", 32632, x0, 5_400_000.0, res, size, size, None, [1] * size**2)],
                                  "scene_id string, band string, proj_epsg int, x0 double, y0 double, res double, width int, height int, nodata double, samples array<int>")
-    grid = spark.range(600, 1100).select(F.col("id").alias("ix")).crossJoin(spark.range(4700, 4900).select(F.col("id").alias("iy")))
-    at = raster.P.with_transform(grid, (F.col("ix") + 0.5) * degrees, (F.col("iy") + 0.5) * degrees, F.lit(4326), F.lit(32632), out="p")
+    lonlat = spark.range(600, 1100).select(F.col("id").alias("ix")).crossJoin(spark.range(4700, 4900).select(F.col("id").alias("iy")))
+    at = raster.P.with_transform(lonlat, (F.col("ix") + 0.5) * degrees, (F.col("iy") + 0.5) * degrees, F.lit(4326), F.lit(32632), out="p")
     edge = size * res
     inside = at.where((F.col("p_x") >= x0) & (F.col("p_x") < x0 + edge) & (F.col("p_y") <= 5_400_000) & (F.col("p_y") > 5_400_000 - edge))
     assert rows(raster.reproject(tile, degrees).select("ix", "iy")) == rows(inside.select("ix", "iy"))
