@@ -34,7 +34,7 @@ from tessera.session import scratch_folder
 #: Pairs whose counts every task gets.
 KNOWN = 1 << 17
 #: Bytes of text aligned at once.
-PIECE = 2 << 20
+PIECE = 1 << 20
 #: A pair of tokens is one number: the first one's times this, plus the second one's.
 SIDE = 1 << 30
 INTS = T.ArrayType(T.IntegerType(), False)
@@ -154,7 +154,8 @@ def text_links(batch: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]) -> t
     (a, a_texts), (b, _) = (_ids(batch, name) for name in COLUMNS[:2])
     a_ends, b_ends = np.cumsum(sizes[0][a]), np.cumsum(sizes[1][b])
     # Each stretch between two neighbouring cuts of either side is one overlap.
-    cuts = np.union1d(a_ends, b_ends)
+    cuts = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")  # which merges sorted runs
+    cuts = cuts[np.append(cuts[1:] != cuts[:-1], True)[: len(cuts)]]
     first = np.searchsorted(a_ends, cuts)
     pair = a[first] * SIDE + b[np.searchsorted(b_ends, cuts)]
     text = np.searchsorted(a_texts, first, "right") - 1
@@ -212,8 +213,10 @@ def link_report(docs: DataFrame, ranks: str, model: str) -> DataFrame:
     spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "alignment")
     link = "array<struct<pair:long,times:long>>"
     columns = "row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string"
-    aligned = align(docs.select(F.col("doc_id").cast("long"), "text"), ranks, model).drop("text")
-    aligned.mapInArrow(lambda b: _describe(b, ranks, model), f"{columns}, links {link}").write.parquet(f"{folder}/texts")
+    # One after the other in the same worker, so that only what describes the tokens leaves it.
+    described = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda b: _describe(_align(b, ranks, model, "text"), ranks, model), f"{columns}, links {link}")
+    described.write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     linked_tokens(texts).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
