@@ -149,9 +149,22 @@ def requests_unmatched(spark, root) -> DataFrame:
     return S.unmatched(t.requests(), _matches(t))
 
 
-def requests_validate(spark, root) -> DataFrame:
+def _written(table: DataFrame, path: str) -> DataFrame:
+    """The table after writing it to path, read back."""
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def requests_validate(spark, root, quarantine: str | None = None, strict: bool = False) -> DataFrame:
+    """Every request with its first error; invalid ones are also written as a table to ``quarantine``.
+
+    The table goes to a new folder under the session's shared checkpoint folder unless one
+    is given.  With ``strict`` any invalid request fails the job.
+    """
     t = _t(spark, root)
-    return Rq.validate(t.requests(), t.raw("aoi_features"))
+    checked = Rq.validate(t.requests(), t.raw("aoi_features"))
+    Rq.write_quarantine(checked, quarantine or scratch_folder(spark, "requests-quarantine"), strict)
+    return checked
 
 
 def cube_refresh_plan(spark, root) -> DataFrame:
@@ -187,7 +200,7 @@ def cube_shape(spark, root) -> DataFrame:
 
 def cube_tag_metadata(spark, root) -> DataFrame:
     t = _t(spark, root)
-    return C.tag_metadata(t.requests(), t.raw("aoi_features"), stac.DATA_SOURCE)
+    return C.clear_metadata(C.tag_metadata(t.requests(), t.raw("aoi_features"), stac.DATA_SOURCE))
 
 
 # ------------------------------------------------------------------ rasters
@@ -328,9 +341,10 @@ def fetch_cleanup_partial(spark, root) -> DataFrame:
     return Fi.partial_downloads(_t(spark, root).files())
 
 
-def manifest_status(spark, root) -> DataFrame:
+def manifest_status(spark, root, path: str | None = None) -> DataFrame:
+    """The manifest with each file's state on disk, written as a table to ``path`` and read back."""
     t = _t(spark, root)
-    return Fi.manifest_status(t.scenes(), t.files())
+    return _written(Fi.manifest_status(t.scenes(), t.files()), path or scratch_folder(spark, "manifest-status"))
 
 
 def asset_fetch_resume(spark, root) -> DataFrame:
@@ -341,10 +355,7 @@ def asset_fetch_resume(spark, root) -> DataFrame:
 def asset_manifest(spark, root) -> DataFrame:
     """Plan the files to fetch, write the plan as a table and read it back."""
     t = _t(spark, root)
-    plan = Fi.asset_manifest(t.requests(), _matches(t), t.scenes())
-    path = scratch_folder(spark, "asset-manifest")
-    plan.write.parquet(path)
-    return spark.read.parquet(path)
+    return _written(Fi.asset_manifest(t.requests(), _matches(t), t.scenes()), scratch_folder(spark, "asset-manifest"))
 
 
 #: Session setting holding the asset signing key; without it each run signs with a
@@ -400,8 +411,11 @@ def scene_feed_stream_latest(spark, root) -> DataFrame:
     return catalog.view().drop("n_versions")
 
 
-def aoi_to_geojson(spark, root) -> DataFrame:
-    return Fi.aoi_geojson(_t(spark, root).raw("aoi_features"))
+def aoi_to_geojson(spark, root, folder: str | None = None) -> DataFrame:
+    """Each area as GeoJSON text, also written as a file of its own under ``folder``."""
+    texts = Fi.aoi_geojson(_t(spark, root).raw("aoi_features"))
+    Fi.write_area_files(texts, folder or scratch_folder(spark, "areas-geojson"))
+    return texts
 
 
 def scene_export(spark, root, folder: str | None = None) -> DataFrame:

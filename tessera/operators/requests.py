@@ -39,7 +39,7 @@ def write_quarantine(validated: DataFrame, path: str, strict: bool = False) -> D
     bad = validated.filter(F.col("error").isNotNull())
     if strict and bad.limit(1).count() > 0:
         raise ValueError("invalid requests in the batch; see the error column")
-    bad.write.mode("overwrite").parquet(path)
+    bad.write.parquet(path)
     return validated.filter(F.col("error").isNull())
 
 
