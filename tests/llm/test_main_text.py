@@ -1,5 +1,6 @@
 """Main text of web pages; all pages are made up for the tests."""
 
+import numpy as np
 import pytest
 
 from tessera.llm.main_text import extract, main_text, upper_cluster
@@ -30,7 +31,7 @@ def test_pages_without_text():
 
 
 def test_clusters_part_at_the_widest_gap():
-    assert upper_cluster(__import__("numpy").array([1.0, 9, 2, 8, 1])).tolist() == [False, True, False, True, False]
+    assert upper_cluster(np.array([1.0, 9, 2, 8, 1])).tolist() == [False, True, False, True, False]
 
 
 def test_pages_keep_their_columns(spark):
