@@ -20,6 +20,7 @@ from tessera.operators import search as S
 from tessera.plans import blocks as B
 from tessera.plans import exports as X
 from tessera.plans import images as I
+from tessera.plans import monthly
 from tessera.plans import stac
 from tessera.session import scratch_folder
 from tessera.sources.tables import Tables
@@ -323,6 +324,12 @@ def cube_fill_gaps(spark, root) -> DataFrame:
     return filled.select("request_id", "time", "band", "ix", "iy", "value", "filled")
 
 
+def catalog_monthly_composite(spark, root) -> DataFrame:
+    """Cloud-free map of the whole catalog for each month: the median clear value of every band and cell."""
+    t = _t(spark, root)
+    return monthly.monthly_composite(t.tiles(), t.scenes())
+
+
 # ------------------------------------------------------------------ catalog and files
 
 def collections_list(spark, root) -> DataFrame:

@@ -42,28 +42,43 @@ def mosaic_request(pixels: DataFrame) -> DataFrame:
     return m.select("request_id", "time", "band", "ix", "iy", "value", "scene_id", "n_scenes")
 
 
+def tile_pieces(tiles: DataFrame, *keep: str) -> DataFrame:
+    """Tiles cut along the blocks (``bx``, ``by``) of their CRS-wide cell grid.
+
+    A piece has the samples of its block's rows, ``height`` of them below grid row ``top``, and
+    all columns of the tile from ``left`` on.  ``keep`` are further columns.
+    """
+    left, top = (F.round(F.col(c) / F.col("res")).cast("long") for c in ("x0", "y0"))
+    t = tiles.select(*keep, left.alias("left"), top.alias("top"), "width", "height", "nodata", "samples")
+    first, last = (F.floor(c / BLOCK) for c in (F.col("top") - F.col("height"), F.col("top") - 1))
+    t = t.withColumn("by", F.explode(F.sequence(first, last)))
+    above = F.greatest(F.lit(0), F.col("top") - (F.col("by") + 1) * BLOCK)
+    rows = F.least(F.col("height"), F.col("top") - F.col("by") * BLOCK) - above
+    own = F.slice("samples", (above * F.col("width") + 1).cast("int"), (rows * F.col("width")).cast("int"))
+    t = t.withColumns({"samples": own, "top": F.col("top") - above, "height": rows})
+    return t.withColumn("bx", F.explode(F.sequence(F.floor(F.col("left") / BLOCK), F.floor((F.col("left") + F.col("width") - 1) / BLOCK))))
+
+
+def piece_cells(pieces: DataFrame) -> DataFrame:
+    """Every sample of the pieces with its cell: ``gx = x0/res + col``, ``gy = y0/res - row - 1``."""
+    p = pieces.select("*", F.posexplode("samples").alias("pos", "sample"))
+    row = (F.col("pos") / F.col("width")).cast("long")
+    p = p.withColumns({"gx": F.col("left") + F.col("pos") % F.col("width"), "gy": F.col("top") - row - 1})
+    return p.filter(F.floor(F.col("gx") / BLOCK) == F.col("bx")).withColumn("value", masked(F.col("sample"), F.col("nodata")))
+
+
 def tile_cells(tiles: DataFrame, scenes: DataFrame) -> DataFrame:
-    """Every tile sample on its CRS-wide cell grid: ``gx = x0/res + col``, ``gy = y0/res - row - 1``.
+    """Every tile sample on its CRS-wide cell grid, as in ``piece_cells``.
 
-    Tiles are dealt by time and by blocks of that grid (``bx``, ``by``) before their samples
-    become rows, so tiles that overlap meet in one task and no pixel is shuffled.  ``rank``
-    orders the scenes of one time by scene_id.  Scenes without a datetime are dropped.
+    Tiles are dealt by time and block before their samples become rows, so tiles that
+    overlap meet in one task and no pixel is shuffled.  ``rank`` orders the scenes of one
+    time by scene_id.  Scenes without a datetime are dropped.
     """
     of_time = Window.partitionBy("collection", "datetime").orderBy("scene_id")
     s = scenes.filter(F.col("datetime").isNotNull()).select("scene_id", "collection", "datetime")
     t = tiles.join(s.withColumn("rank", F.row_number().over(of_time)), "scene_id")
-    left, top = (F.round(F.col(c) / F.col("res")).cast("long") for c in ("x0", "y0"))
-    t = t.select("scene_id", "rank", "collection", "datetime", "proj_epsg", "band", "res", left.alias("left"), top.alias("top"),
-                 "width", "height", "nodata", "samples")
-    block = lambda c: F.floor(c / BLOCK)
-    t = t.withColumn("bx", F.explode(F.sequence(block(F.col("left")), block(F.col("left") + F.col("width") - 1))))
-    t = t.withColumn("by", F.explode(F.sequence(block(F.col("top") - F.col("height")), block(F.col("top") - 1))))
-    p = t.repartition("collection", "datetime", "proj_epsg", "bx", "by").select("*", F.posexplode("samples").alias("pos", "sample"))
-    row = (F.col("pos") / F.col("width")).cast("long")
-    col = (F.col("pos") % F.col("width")).cast("long")
-    p = p.withColumns({"gx": F.col("left") + col, "gy": F.col("top") - row - 1})
-    p = p.filter((block(F.col("gx")) == F.col("bx")) & (block(F.col("gy")) == F.col("by")))
-    return p.select(*LAYER, "band", "res", "gx", "gy", "scene_id", "rank", masked(F.col("sample"), F.col("nodata")).alias("value"))
+    pieces = tile_pieces(t, "scene_id", "rank", "collection", "datetime", "proj_epsg", "band", "res")
+    return piece_cells(pieces.repartition(*LAYER)).select(*LAYER, "band", "res", "gx", "gy", "scene_id", "rank", "value")
 
 
 def mosaic_tiles(tiles: DataFrame, scenes: DataFrame) -> DataFrame:
