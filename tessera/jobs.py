@@ -24,7 +24,7 @@ from tessera.plans import monthly
 from tessera.plans import stac
 from tessera.session import scratch_folder
 from tessera.sources.tables import Tables
-from tessera.streaming import scene_feed
+from tessera.streaming import orders, scene_feed
 from tessera.streaming.catalog import SceneCatalog, fresh_catalog_path, ingest
 
 
@@ -418,6 +418,20 @@ def scene_feed_stream_latest(spark, root) -> DataFrame:
     return catalog.view().drop("n_versions")
 
 
+def request_latest_scene_stream(spark, root, feed: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the scene feed and keep each request's newest matching scene; read that table back.
+
+    ``feed`` is a folder of scene versions, by default the table's own.
+    """
+    t = _t(spark, root)
+    catalog = SceneCatalog(spark, fresh_catalog_path(spark, "scene-catalog"))
+    requests, features, table = t.requests(), t.raw("aoi_features"), scratch_folder(spark, "newest-scenes")
+    scene_feed.run_to_end(
+        spark, feed or f"{root}/scene_items.parque[t]", catalog, fresh_catalog_path(spark, "orders-checkpoint"), files_per_batch,
+        on_batch=lambda batch, number: orders.refresh(catalog, requests, features, batch, number, table))
+    return orders.newest_scenes(spark, table)
+
+
 def aoi_to_geojson(spark, root, folder: str | None = None) -> DataFrame:
     """Each area as GeoJSON text, also written as a file of its own under ``folder``."""
     texts = Fi.aoi_geojson(_t(spark, root).raw("aoi_features"))

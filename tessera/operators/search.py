@@ -383,3 +383,10 @@ SELECT request_id, scene_id, CASE WHEN before.scene_id IS NULL THEN 'added' WHEN
        latest.updated_at
 FROM before FULL JOIN after USING (request_id, scene_id) JOIN latest USING (scene_id)
 WHERE before.updated_at IS DISTINCT FROM after.updated_at"""
+
+#: Each request's newest match, with the number of its matches.
+REQUEST_LATEST_SCENE_SQL = _search_ctes() + """,
+latest AS (SELECT scene_id, max(updated_at) AS updated_at FROM scene_items GROUP BY scene_id)
+SELECT request_id, scene_id, datetime, cloud_cover, updated_at, count(*) OVER (PARTITION BY request_id) AS n_scenes
+FROM m JOIN latest USING (scene_id)
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY datetime DESC, scene_id DESC) = 1"""

@@ -12,7 +12,9 @@ merge is idempotent, replaying it neither loses nor repeats a version.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.streaming.catalog import SCENE_ITEM_SCHEMA, SceneCatalog
@@ -20,12 +22,13 @@ from tessera.streaming.catalog import SCENE_ITEM_SCHEMA, SceneCatalog
 
 def start(spark: SparkSession, feed_path: str, catalog: SceneCatalog, checkpoint: str,
           max_files_per_trigger: int | None = None, available_now: bool = True,
-          file_glob: str | None = None) -> StreamingQuery:
+          file_glob: str | None = None, on_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Start the ingest stream from the folder ``feed_path`` into ``catalog``.
 
     ``file_glob`` restricts the files read to names matching it.  ``checkpoint``
     must be on shared storage.  With ``available_now`` the stream processes
-    everything present and stops; otherwise it runs until stopped.
+    everything present and stops; otherwise it runs until stopped.  ``on_batch`` takes each
+    batch and its number in place of the plain upsert, and must bear being run again.
     """
     reader = spark.readStream.schema(SCENE_ITEM_SCHEMA)
     if file_glob:
@@ -35,7 +38,10 @@ def start(spark: SparkSession, feed_path: str, catalog: SceneCatalog, checkpoint
     feed = reader.parquet(feed_path)
 
     def merge_batch(batch, batch_id):
-        catalog.upsert(batch)
+        if on_batch:
+            on_batch(batch, batch_id)
+        else:
+            catalog.upsert(batch)
 
     writer = (feed.writeStream.foreachBatch(merge_batch)
               .option("checkpointLocation", checkpoint).queryName(f"scene_feed_{abs(hash(checkpoint))}"))
@@ -44,10 +50,11 @@ def start(spark: SparkSession, feed_path: str, catalog: SceneCatalog, checkpoint
 
 
 def run_to_end(spark: SparkSession, feed_path: str, catalog: SceneCatalog, checkpoint: str,
-               max_files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
+               max_files_per_trigger: int | None = None, file_glob: str | None = None,
+               on_batch: Callable[[DataFrame, int], None] | None = None) -> None:
     """Process every file now in the folder ``feed_path`` and return when done."""
     q = start(spark, feed_path, catalog, checkpoint, max_files_per_trigger, available_now=True,
-              file_glob=file_glob)
+              file_glob=file_glob, on_batch=on_batch)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
