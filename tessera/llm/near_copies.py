@@ -35,6 +35,8 @@ from tessera.session import scratch_folder
 #: Regions up to this many sets are compared without being split again.
 LEAF = 64
 PIVOTS = 8
+#: Bits of the filter that keeps texts in place which no region asks for: 8 MB at every size of the corpus.
+FILTER_BITS = 1 << 26
 #: The fewest buckets of a sketch, one byte each; larger sets have up to eight shingles in each.
 SKETCH = 64
 
@@ -218,6 +220,21 @@ def link_region(width: int, percent: int):
     return link
 
 
+def likely_in(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose column is among the keys, and a few others, without a shuffle of rows.
+
+    A bitmap marks the hash of each key. The fuller it gets, the more other rows pass, so a
+    join has to follow; it never drops a row that the join would keep.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    bucket, bit = F.bitmap_bucket_number(place).alias("_bucket"), F.bitmap_bit_position(place).alias("_bit")
+    # Single bits are shuffled, not a bitmap from every task.
+    marks = keys.select(bucket, bit).repartition("_bucket").groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = F.conv(F.hex(F.expr("substring(_bits, cast(_bit div 8 as int) + 1, 1)")), 16, 10).cast("long")
+    placed = rows.withColumns({"_bucket": bucket, "_bit": bit}).join(F.broadcast(marks), "_bucket")
+    return placed.where(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1).select(rows.columns)
+
+
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_shingles and component_id, the least id reachable by links, for each row.
 
@@ -240,8 +257,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
     members = met.where("early = 1 and pivot < last").select("pivot", "node").distinct()
     sets = described.where("sketch is not null").groupBy("node").agg(F.min(F.struct("copy", "n_shingles", "sketch")).alias("set")).select("node", "set.*")
     sifted = members.join(sets, "node").groupBy("pivot").applyInArrow(sift_region(percent), "pivot long, node long, copy string")
-    # Written, so that Spark knows its size before it chooses how to fetch the texts.
-    texts = written(sifted, "regions").join(source.select("copy", "text"), "copy").dropDuplicates(["pivot", "node"])
+    regions = written(sifted, "regions")
+    texts = regions.join(likely_in(source.select("copy", "text"), regions, "copy"), "copy").dropDuplicates(["pivot", "node"])
     links = texts.select("pivot", "node", "text").groupBy("pivot").applyInArrow(link_region(width, percent), "a long, b long")
 
     roots = components(links)

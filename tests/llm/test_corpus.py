@@ -292,3 +292,11 @@ def test_word_counts(docs):
     total = sum(counts.values())
     want = sorted(sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in t) for t in words)
     assert sorted(out.base_score) == pytest.approx(want) and (out.train_tokens == total).all()
+
+
+def test_likely_rows_hold_all_wanted_and_few_others(spark):
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("copy"), F.lit("clash").alias("bucket"))
+    found = near_copies.likely_in(rows, rows.where("copy % 100 = 0 or copy is null"), "copy")
+    ids = {int(r.copy) for r in found.collect()}
+    assert found.columns == rows.columns and ids >= set(range(0, 20_000, 100)) and len(ids) < 300
+    assert near_copies.likely_in(rows, rows.limit(0), "copy").count() == 0
