@@ -151,7 +151,8 @@ def read_blocks(spark: SparkSession, folder: str, glob: str = "*.tif") -> tuple[
         *[F.first(c).alias(c) for c in same], F.min("error").alias("error"),
         F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("row", "column", "values"))), lambda p: p["values"])).alias("values"))
     target = scratch_folder(spark, "raster-blocks")
-    joined.write.parquet(target)
+    # A scan decodes up to 4,096 rows of a row group at once, far too many blocks for a task.
+    joined.write.option("parquet.block.row.count.limit", 32).parquet(target)
     written = spark.read.parquet(target)
     bad = written.filter("error is not null").groupBy("path").agg(F.min("error").alias("reason"))
     size = F.lit(BLOCK)
