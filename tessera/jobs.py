@@ -451,3 +451,13 @@ def scene_export(spark, root, folder: str | None = None) -> DataFrame:
     bands = stac.request_bands(t.requests(), t.collections())
     out = folder or scratch_folder(spark, "exports")
     return X.scene_export(spark, cube, grids, bands, t.raw("aoi_features"), catalog_bands(t), out)
+
+
+def scene_export_files(spark, root, folder: str | None = None) -> DataFrame:
+    """Export the values of each request and matched scene as a GeoTIFF; path, size and bands of each file.
+
+    ``folder`` defaults to a new folder under the session's shared checkpoint folder.
+    """
+    t, out = _t(spark, root), folder or scratch_folder(spark, "export-files")
+    images = X.value_images(cube_create_images_values(spark, root), _grids(t), stac.request_bands(t.requests(), t.collections()), out)
+    return X.export_files(spark, images, out)
