@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -150,6 +151,13 @@ def test_benchmark_overlap(spark, docs):
     assert Counter((r.doc_id, r.n_words, r.n_hit) for r in positions.overlap(docs, items).collect()) == want
 
 
+def test_index_has_small_row_groups(spark, tmp_path):
+    long = spark.range(0, positions.ROWS + 2, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), positions.GROUP + 1).alias("text"))
+    assert positions.build_index(long, str(tmp_path / "index")).count() == positions.ROWS + 2
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "index").glob("*.parquet")]
+    assert max(m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)) == positions.ROWS
+
+
 def test_phrases_nearby(spark, tmp_path):
     index = positions.build_index(spark.createDataFrame([(1, "red, then a green hat"), (2, "green red"), (3, "red one two three four green")], "doc_id long, text string"), str(tmp_path / "index"))
     phrases = positions.phrases_of(spark.createDataFrame([(9, "red green")], "item_id long, text string"), 10)
