@@ -13,6 +13,16 @@ def areas(spark, geom, epsg):
     return spark.range(20).selectExpr("concat('a', id) aoi_id", "1L feature_id", f"{epsg} epsg", f"{geom} geom")
 
 
+def test_tiles_are_fused_by_many_tasks(spark, monkeypatch):
+    scenes = spark.range(20).selectExpr("id", "concat('s', id) scene_id", "concat('c', id % 2) collection", "timestamp_ntz'2024-01-01' + make_dt_interval(id) datetime")
+    tiles = scenes.selectExpr("scene_id", "'B02' band", "32632 + cast(id % 2 as int) proj_epsg", "5e5D + 5000 * id x0", "5e6D + 5000 * id y0", "10D res", "2 width", "2 height", "0D nodata", "array(1, 2, 3, 0) samples")
+    fused = cube.pivot_bands(tiles, scenes)
+    assert fused.rdd.getNumPartitions() == 8
+    assert {r.B02 for r in fused.collect()} == {1, 2, 3, None}
+    monkeypatch.setattr(cube, "TASK_SAMPLES", 4)
+    assert cube.pivot_bands(tiles, scenes).rdd.getNumPartitions() == 20
+
+
 def test_outlines_of_areas_do_not_travel_with_matches(spark, capsys):
     scenes = spark.range(3).selectExpr("concat('s', id) scene_id", f"{SQUARE} footprint")
     matches = spark.range(20).selectExpr("'r' request_id", "concat('a', id) aoi_id", "concat('s', id % 4) scene_id")
