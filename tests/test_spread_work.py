@@ -13,6 +13,14 @@ def areas(spark, geom, epsg):
     return spark.range(20).selectExpr("concat('a', id) aoi_id", "1L feature_id", f"{epsg} epsg", f"{geom} geom")
 
 
+def test_grids_are_made_by_many_tasks(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(grid, "materialize", lambda df: made.append(df) or df)
+    requests = spark.range(20).selectExpr("concat('r', id) request_id", "concat('a', id) aoi_id", "100D resolution_m", "true clip")
+    assert grid.request_grids(requests, areas(spark, FIELD, 32632)).count() == 20
+    assert made[0].rdd.getNumPartitions() == 8
+
+
 def test_tiles_are_fused_by_many_tasks(spark, monkeypatch):
     scenes = spark.range(20).selectExpr("id", "concat('s', id) scene_id", "concat('c', id % 2) collection", "timestamp_ntz'2024-01-01' + make_dt_interval(id) datetime")
     tiles = scenes.selectExpr("scene_id", "'B02' band", "32632 + cast(id % 2 as int) proj_epsg", "5e5D + 5000 * id x0", "5e6D + 5000 * id y0", "10D res", "2 width", "2 height", "0D nodata", "array(1, 2, 3, 0) samples")
