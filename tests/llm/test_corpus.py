@@ -184,6 +184,16 @@ def test_shards_hold_every_row_once(docs, tmp_path):
     assert all(r.grown in (r.shard, 4) for r in out)
 
 
+def test_shards_are_numbered_in_place(spark, docs, tmp_path, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        shards.write_shards(docs, str(tmp_path / "s"), shards=4, bucket_bytes=2000).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_shared_lines_go(docs):
     out = boilerplate.remove_shared_lines(docs, min_sites=6).collect()
     assert sum(r.n_removed for r in out) == 12 and not any("Shared menu" in (r.text or "") for r in out)
