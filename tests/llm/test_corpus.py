@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tessera.llm import boilerplate, bpe, fm_index, gru, licenses, likelihood, near_copies, positions, quality, shards, suffix_buckets
+from tessera.llm import boilerplate, bpe, fm_index, gru, licenses, likelihood, near_copies, positions, quality, repeats, shards, suffix_buckets
 
 SCHEMA = "doc_id long, text string, source string, n_words string, _row string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -74,6 +75,16 @@ def test_repeated_passages(docs):
     assert Counter(r.kept for r in got) == Counter(" ".join(t) for t in without_repeats(texts, 20))
 
 
+def test_strings_are_keyed_in_little_memory():
+    text = pa.array(["".join(f"{i} " for i in range(400_000))])
+    tracemalloc.start()
+    try:
+        covered = sum(int((units - 399).sum()) for _, _, units, *_ in repeats.segments(text, repeats.BYTES, 400))
+        assert covered == len(text[0].as_py()) - 399 and tracemalloc.get_traced_memory()[1] < 30e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_repeated_strings(docs):
     texts = [(r[1] or "").encode() for r in made_up()]
     got = suffix_buckets.remove_repeated_strings(docs, 70).collect()
