@@ -75,6 +75,17 @@ def test_repeated_passages(docs):
     assert Counter(r.kept for r in got) == Counter(" ".join(t) for t in without_repeats(texts, 20))
 
 
+def test_a_long_passage_is_matched_in_few_steps(monkeypatch):
+    steps, extend = [], fm_index.Index.extend
+    monkeypatch.setattr(fm_index.Index, "extend", lambda self, *a: steps.append(1) or extend(self, *a))
+    passage = " ".join(f"w{i}" for i in range(5000))
+    starts, ends, which = fm_index.repeated_words(pa.array([f"one {passage}", f"{passage} other"]), np.ones(2, np.int64), 35)
+    held = [set() for _ in range(2)]
+    for start, end, text in zip(starts, ends, which, strict=True):
+        held[text].update(range(start, end))
+    assert held == [set(range(1, 5001)), set(range(5000))] and len(steps) < 1000
+
+
 def test_strings_are_keyed_in_little_memory():
     text = pa.array(["".join(f"{i} " for i in range(400_000))])
     tracemalloc.start()
