@@ -44,3 +44,21 @@ def test_outlines_of_areas_do_not_travel_with_matches(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     moved = [part for part in capsys.readouterr().out.split("\n\n") if "Exchange" in part and "hashpartitioning(scene_id" in part]
     assert moved and not any("a_edges" in part for part in moved)
+
+
+def test_percentiles_travel_with_tiles(spark, capsys):
+    scenes = spark.range(3).selectExpr("concat('s', id) scene_id", "concat('c', id) collection", "timestamp_ntz'2024-01-01' + make_dt_interval(id) datetime")
+    tiles = scenes.crossJoin(spark.range(2, 5).selectExpr("concat('B0', id) band", "id")).selectExpr(
+        "scene_id", "band", "32630 + day(datetime) proj_epsg", "0D x0", "20D y0", "10D res", "2 width", "2 height", "0D nodata", "array(id, 10 * id, 100 * id, 0) samples")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        got = cube.stretch_tiles(tiles, scenes)
+        got.explain("formatted")
+        moved = [part for part in capsys.readouterr().out.split("\n\n") if "Exchange" in part and "gx#" in part]
+        assert not moved
+        want = cube.robust_stretch(cube.pivot_bands(tiles, scenes), cube.STEP)
+        assert got.columns == want.columns and got.count() == 12
+        assert got.exceptAll(want).isEmpty() and got.where("red = 1").count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
