@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from tessera.functions import projection as P
 from tessera.operators import areas as A
 from tessera.operators import search as S
+from tessera.session import spread
+
+#: Samples of tiles that a task warps.
+TASK_SAMPLES = 1 << 21
 
 
 def masked(sample, nodata) -> F.Column:
@@ -27,6 +31,12 @@ def masked(sample, nodata) -> F.Column:
     return F.when(nodata.isNotNull() & (s == nodata), F.lit(None).cast("double")).otherwise(s)
 
 
+def deal(rows: DataFrame, tiles: DataFrame, *keys: str, most: int) -> DataFrame:
+    """Rows made from tiles, dealt by ``keys`` to so many tasks that each has about ``most`` samples or fewer."""
+    samples = tiles.agg(F.sum(F.col("width").cast("long") * F.col("height"))).first()[0] or 0
+    return spread(rows, *keys, tasks=samples // most)
+
+
 def tile_pixels(tiles: DataFrame) -> DataFrame:
     """One row per tile sample with its centre coordinates and masked value."""
     p = tiles.select("scene_id", "band", "proj_epsg", "x0", "y0", "res", "width", "nodata",
@@ -136,8 +146,11 @@ def resample(tiles: DataFrame, target: float = 20.0) -> DataFrame:
 
 
 def reproject(tiles: DataFrame, degrees: float = 0.0001) -> DataFrame:
-    """Every tile warped by nearest neighbour onto a lon/lat grid of ``degrees`` cells."""
-    t = tiles.select(*_tile_cols()).withColumns({"g_epsg": F.lit(P.LONLAT), "g_res": F.lit(float(degrees))})
+    """Every tile warped by nearest neighbour onto a lon/lat grid of ``degrees`` cells.
+
+    Tiles are dealt to many tasks first: their few bytes grow into many cells.
+    """
+    t = deal(tiles.select(*_tile_cols()), tiles, "scene_id", "band", most=TASK_SAMPLES).withColumns({"g_epsg": F.lit(P.LONLAT), "g_res": F.lit(float(degrees))})
     t = t.withColumn("_ll", tile_extent_in(str(P.LONLAT)))
     t = t.withColumns({
         "wx_min": F.floor(F.col("_ll.xmin") / degrees) - 1, "wx_max": F.ceil(F.col("_ll.xmax") / degrees) + 1,

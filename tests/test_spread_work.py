@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tessera.operators import cube, grid, search
+from tessera.operators import cube, grid, raster, search
 
 #: A square of one degree, and one of a kilometre.
 SQUARE = "array(array(array({})))".format(", ".join(f"named_struct('x', {x}D, 'y', {y}D)" for x, y in ((9, 48), (10, 48), (10, 49), (9, 49), (9, 48))))
@@ -31,6 +31,23 @@ def test_tiles_are_fused_by_many_tasks(spark, monkeypatch):
     assert cube.pivot_bands(tiles, scenes).rdd.getNumPartitions() == 20
 
 
+def few_tiles(spark):
+    """A scene a day, each with a clear class tile and one of values, read as one partition."""
+    scenes = spark.range(20).selectExpr("concat('s', id) scene_id", "'c' collection", "timestamp_ntz'2024-01-01' + make_dt_interval(id) datetime")
+    tiles = spark.range(40).coalesce(1).selectExpr(
+        "concat('s', id div 2) scene_id", "if(id % 2 = 0, 'SCL', 'B02') band", "32632 proj_epsg", "5e5D + 5120 * (id div 4) x0", "5e6D y0", "10D res",
+        "2 width", "2 height", "0D nodata", "if(id % 2 = 0, array(4, 4, 4, 8), array(id, 7, 0, 9)) samples")
+    return tiles.localCheckpoint(), scenes.localCheckpoint()
+
+
+def test_tiles_are_warped_by_many_tasks(spark, monkeypatch):
+    tiles, _ = few_tiles(spark)
+    warped = raster.reproject(tiles)
+    assert warped.rdd.getNumPartitions() == 8 and warped.select("scene_id").distinct().count() == 20
+    monkeypatch.setattr(raster, "TASK_SAMPLES", 10)
+    assert raster.reproject(tiles).rdd.getNumPartitions() == 16
+
+
 def test_outlines_of_areas_do_not_travel_with_matches(spark, capsys):
     scenes = spark.range(3).selectExpr("concat('s', id) scene_id", f"{SQUARE} footprint")
     matches = spark.range(20).selectExpr("'r' request_id", "concat('a', id) aoi_id", "concat('s', id % 4) scene_id")
