@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tessera.operators import cube, grid, raster, search
+from tessera.operators import cube, files, grid, raster, search
 
 #: A square of one degree, and one of a kilometre.
 SQUARE = "array(array(array({})))".format(", ".join(f"named_struct('x', {x}D, 'y', {y}D)" for x, y in ((9, 48), (10, 48), (10, 49), (9, 49), (9, 48))))
@@ -48,6 +48,13 @@ def test_tiles_are_warped_by_many_tasks(spark, monkeypatch):
     assert raster.reproject(tiles).rdd.getNumPartitions() == 16
 
 
+def test_area_files_are_written_by_many_tasks(spark, tmp_path):
+    texts = spark.range(40).coalesce(1).selectExpr("id aoi_id", "concat('{', id, '}') geojson").groupBy("aoi_id").agg(F.max("geojson").alias("geojson"))
+    files.write_area_files(texts, str(tmp_path / "areas"))
+    names = [path.name for path in (tmp_path / "areas").rglob("part-*")]
+    assert len(names) == 40 and len({name[:10] for name in names}) > 4
+
+
 def test_outlines_of_areas_do_not_travel_with_matches(spark, capsys):
     scenes = spark.range(3).selectExpr("concat('s', id) scene_id", f"{SQUARE} footprint")
     matches = spark.range(20).selectExpr("'r' request_id", "concat('a', id) aoi_id", "concat('s', id % 4) scene_id")
