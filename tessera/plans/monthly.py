@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
 from tessera.operators import cube as C
-from tessera.operators.raster import masked
+from tessera.operators.raster import deal, masked
 from tessera.plans.blocks import UNCLEAR
 from tessera.session import materialize
 
@@ -23,41 +23,51 @@ def _dated(scenes: DataFrame) -> DataFrame:
         "scene_id", "collection", "datetime", F.trunc("datetime", "month").alias("month"))
 
 
-def clear_tiles(tiles: DataFrame, classes: str = "SCL", hidden: tuple[int, ...] = UNCLEAR) -> DataFrame:
-    """Tiles as doubles, null where their scene's class tile has no class or a hidden one.
+#: Columns of a scene's class tile, as its other tiles take them along.
+CLASS_TILE = {c: f"c_{c}" for c in ("x0", "y0", "res", "width", "height", "nodata", "samples")}
 
-    A sample's class is that of the class pixel that holds its centre.  Scenes without a
-    class tile give nothing, and the class tiles themselves go.
+
+def with_classes(tiles: DataFrame, classes: str = "SCL") -> DataFrame:
+    """Tiles with their scene's class tile in columns ``c_*``.
+
+    Scenes without a class tile give nothing, and the class tiles themselves go.
     """
-    of_class = {c: f"c_{c}" for c in ("x0", "y0", "res", "width", "height", "nodata", "samples")}
-    c = tiles.filter(F.col("band") == classes).select("scene_id", *[F.col(a).alias(b) for a, b in of_class.items()])
-    t = tiles.filter(F.col("band") != classes).join(c, "scene_id")
+    c = tiles.filter(F.col("band") == classes).select("scene_id", *[F.col(a).alias(b) for a, b in CLASS_TILE.items()])
+    return tiles.filter(F.col("band") != classes).join(c, "scene_id")
 
-    def clear(i):
-        x = F.col("x0") + (i % F.col("width") + 0.5) * F.col("res")
-        y = F.col("y0") - (F.floor(i / F.col("width")) + 0.5) * F.col("res")
-        col, row = F.floor((x - F.col("c_x0")) / F.col("c_res")), F.floor((F.col("c_y0") - y) / F.col("c_res"))
-        held = (col >= 0) & (col < F.col("c_width")) & (row >= 0) & (row < F.col("c_height"))
-        found = F.when(held, masked(F.get("c_samples", (row * F.col("c_width") + col).cast("int")), F.col("c_nodata")))
-        return found.isNotNull() & ~found.isin(*hidden)
 
-    seen = F.transform("samples", lambda v, i: F.when(clear(i), masked(v, F.col("nodata"))))
-    # In one step, the lambda would take the new nodata for the tile's own.
-    return t.withColumn("samples", seen).withColumn("nodata", F.lit(None).cast("double")).drop(*of_class.values())
+def is_clear(hidden: tuple[int, ...] = UNCLEAR) -> F.Column:
+    """Whether a cell's class isn't hidden, by the class pixel that holds its centre; null without a class."""
+    row = F.round(F.col("y0") / F.col("res")).cast("long") - F.col("gy") - 1
+    x = F.col("x0") + (F.col("gx") - F.col("left") + 0.5) * F.col("res")
+    y = F.col("y0") - (row + 0.5) * F.col("res")
+    col, row = F.floor((x - F.col("c_x0")) / F.col("c_res")), F.floor((F.col("c_y0") - y) / F.col("c_res"))
+    held = (col >= 0) & (col < F.col("c_width")) & (row >= 0) & (row < F.col("c_height"))
+    found = F.when(held, masked(F.get("c_samples", (row * F.col("c_width") + col).cast("int")), F.col("c_nodata")))
+    return ~found.isin(*hidden)
 
 
 def monthly_composite(tiles: DataFrame, scenes: DataFrame) -> DataFrame:
     """The median clear value of every band and cell in each month, and how many values it is taken from.
 
     Scenes of one collection and time count once in a cell, by the least scene_id that is clear there.
+    The middle values are found by sorting, which can go to disk however many cells a task has.
     """
     of_time = Window.partitionBy("collection", "datetime").orderBy("scene_id")
     s = _dated(scenes).withColumn("rank", F.row_number().over(of_time))
-    layer = ["collection", "month", "proj_epsg", "band", "res"]
-    pieces = C.tile_pieces(clear_tiles(tiles).join(s, "scene_id"), *layer, "datetime", "rank").repartition(*layer, "bx", "by")
-    cell = [*layer, "bx", "by", "gx", "gy"]
-    once = C.piece_cells(pieces).filter(F.col("value").isNotNull()).groupBy(*cell, "datetime").agg(F.min_by("value", "rank").alias("value"))
-    return once.groupBy(*cell).agg(F.median("value").alias("value"), F.count("value").alias("n_clear")).drop("bx", "by")
+    # The pixel size is a text among the keys: windows don't take rows dealt by a double as they are.
+    layer = ["collection", "month", "proj_epsg", "band", "size"]
+    t = with_classes(tiles).join(s, "scene_id").withColumn("size", F.col("res").cast("string"))
+    pieces = C.tile_pieces(t, *layer, "datetime", "rank", "x0", "y0", "res", *CLASS_TILE.values())
+    pieces = deal(pieces, tiles, *layer, "bx", "by", most=C.TASK_SAMPLES)
+    cell = ["gx", "gy", "bx", "by", *layer]
+    seen = C.piece_cells(pieces).filter(F.col("value").isNotNull() & is_clear())
+    once = seen.groupBy(*cell, "datetime").agg(F.min_by("value", "rank").alias("value"))
+    of_cell = Window.partitionBy(*cell)
+    placed = once.withColumn("place", F.row_number().over(of_cell.orderBy("value"))).withColumn("n_clear", F.count("*").over(of_cell))
+    middle = placed.filter(F.abs(2 * F.col("place") - F.col("n_clear") - 1) <= 1)
+    return middle.groupBy(*cell).agg(F.avg("value").alias("value"), F.first("n_clear").alias("n_clear")).select(
+        *layer[:-1], F.col("size").cast("double").alias("res"), "gx", "gy", "value", "n_clear")
 
 
 def region_rows(regions: DataFrame, res: float) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tessera.operators import cube, files, grid, raster, search
+from tessera.plans import monthly
 
 #: A square of one degree, and one of a kilometre.
 SQUARE = "array(array(array({})))".format(", ".join(f"named_struct('x', {x}D, 'y', {y}D)" for x, y in ((9, 48), (10, 48), (10, 49), (9, 49), (9, 48))))
@@ -48,6 +49,17 @@ def test_tiles_are_warped_by_many_tasks(spark, monkeypatch):
     assert raster.reproject(tiles).rdd.getNumPartitions() == 16
 
 
+def test_monthly_maps_are_made_by_many_tasks(spark, capsys):
+    tiles, scenes = few_tiles(spark)
+    found = monthly.monthly_composite(tiles, scenes)
+    assert found.rdd.getNumPartitions() == 8
+    # Two scenes share each place: the mean of two values, one of two equal ones, and nothing where both are hidden or have no data.
+    rows = found.where("gx = 50000").orderBy("gy").collect()
+    assert [(r.gy, r.value, r.n_clear) for r in rows] == [(499999, 2.0, 2)] and found.count() == 20
+    found.explain("formatted")
+    assert not [part for part in capsys.readouterr().out.split("\n\n") if "Exchange" in part and "gx#" in part]
+
+
 def test_area_files_are_written_by_many_tasks(spark, tmp_path):
     texts = spark.range(40).coalesce(1).selectExpr("id aoi_id", "concat('{', id, '}') geojson").groupBy("aoi_id").agg(F.max("geojson").alias("geojson"))
     files.write_area_files(texts, str(tmp_path / "areas"))
