@@ -96,6 +96,21 @@ def test_strings_are_keyed_in_little_memory():
         tracemalloc.stop()
 
 
+def test_long_keys_of_repeated_strings_take_little_memory():
+    """Texts made up for the test, half of each repeated in the next."""
+    rng = np.random.default_rng(3)
+    parts = [rng.integers(97, 123, 1000, dtype=np.uint8).tobytes() for _ in range(801)]
+    bodies = pa.array([a + b for a, b in itertools.pairwise(parts)], pa.binary())
+    copies = np.ones(len(bodies), np.int64)
+    suffix_buckets.repeated_strings(bodies, copies, 400)
+    tracemalloc.start()
+    starts, ends, which = suffix_buckets.repeated_strings(bodies, copies, 400)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 * 2000 * len(bodies)
+    assert np.bincount(which, ends - starts).tolist() == [1000, *[2000] * (len(bodies) - 2), 1000]
+
+
 def test_repeated_strings(docs):
     texts = [(r[1] or "").encode() for r in made_up()]
     got = suffix_buckets.remove_repeated_strings(docs, 70).collect()
