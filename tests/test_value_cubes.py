@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera import jobs
-from tessera.operators import grid, raster
+from tessera.functions import projection
+from tessera.operators import cube, grid, raster
 from tessera.plans import blocks
 
 KEY = ["request_id", "time", "band", "ix", "iy"]
@@ -111,3 +112,23 @@ def test_warped_tiles_lose_no_cell(spark, x0):
     edge = size * res
     inside = at.where((F.col("p_x") >= x0) & (F.col("p_x") < x0 + edge) & (F.col("p_y") <= 5_400_000) & (F.col("p_y") > 5_400_000 - edge))
     assert rows(raster.reproject(tile, degrees).select("ix", "iy")) == rows(inside.select("ix", "iy"))
+
+
+def test_mosaics_are_fused_samples(spark, root):
+    found = jobs.cube_mosaic_request(spark, root)
+    assert rows(found) == rows(cube.mosaic_request(jobs.pixels_sample(spark, root)).select(*found.columns))
+
+
+@pytest.mark.parametrize("job", ["cube_mosaic_request"])
+def test_cells_are_neither_sorted_nor_grouped(spark, job):
+    plan = getattr(jobs, job)(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    steps = [line.lstrip(" :+-") for line in plan.splitlines()]
+    assert not [s for s in steps if s.startswith(("Aggregate", "Window", "Sort")) and "ix#" in s]
+
+
+@pytest.mark.parametrize("source, target", [(4326, 32632), (32632, 4326), (32632, 32633), (32733, 32632), (32632, 32632)])
+def test_arrays_are_projected_as_columns_are(spark, source, target):
+    x, y = ([9.5, 11.0], [48.0, 47.2]) if source == 4326 else ([450_000.0, 710_000.0], [5_300_000.0, 5_212_345.0])
+    points = spark.createDataFrame(list(zip(x, y, strict=True)), "x double, y double")
+    want = raster.P.with_transform(points, "x", "y", F.lit(source), F.lit(target), out="p").select("p_x", "p_y").collect()
+    assert np.allclose(np.transpose(projection.transform_points(np.array(x), np.array(y), source, target)), want, rtol=0, atol=1e-6)
