@@ -114,12 +114,17 @@ def test_warped_tiles_lose_no_cell(spark, x0):
     assert rows(raster.reproject(tile, degrees).select("ix", "iy")) == rows(inside.select("ix", "iy"))
 
 
+def test_filled_cubes_are_long_cubes_with_their_gaps_filled(spark, root, values):
+    found = jobs.cube_fill_gaps(spark, root)
+    assert rows(found) == rows(blocks.fill_gaps(values.withColumn("block", F.lit(0))).select(*found.columns))
+
+
 def test_mosaics_are_fused_samples(spark, root):
     found = jobs.cube_mosaic_request(spark, root)
     assert rows(found) == rows(cube.mosaic_request(jobs.pixels_sample(spark, root)).select(*found.columns))
 
 
-@pytest.mark.parametrize("job", ["cube_median_composite", "cube_mosaic_request"])
+@pytest.mark.parametrize("job", ["cube_median_composite", "cube_fill_gaps", "cube_mosaic_request"])
 def test_cells_are_neither_sorted_nor_grouped(spark, job):
     plan = getattr(jobs, job)(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     steps = [line.lstrip(" :+-") for line in plan.splitlines()]
