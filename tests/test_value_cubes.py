@@ -124,7 +124,7 @@ def test_mosaics_are_fused_samples(spark, root):
     assert rows(found) == rows(cube.mosaic_request(jobs.pixels_sample(spark, root)).select(*found.columns))
 
 
-@pytest.mark.parametrize("job", ["cube_median_composite", "cube_fill_gaps", "cube_mosaic_request", "cube_create_stac_values"])
+@pytest.mark.parametrize("job", ["cube_median_composite", "cube_fill_gaps", "cube_mosaic_request", "cube_create_stac_values", "cube_create_images_values"])
 def test_cells_are_neither_sorted_nor_grouped(spark, job):
     plan = getattr(jobs, job)(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     steps = [line.lstrip(" :+-") for line in plan.splitlines()]
